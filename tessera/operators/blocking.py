@@ -15,17 +15,18 @@ from tessera.operators.prepare import rank_ids
 
 
 def side_table(ratings: DataFrame, col: str) -> DataFrame:
-    """``(id, n, idx)``: degree and dense index of every distinct value of ``col``."""
+    """``(id, n, idx, n_ids)``: degree and dense index of every distinct value of ``col``, and their count."""
     counts = ratings.groupBy(F.col(col).alias("id")).agg(F.count("*").alias("n"))
-    return rank_ids(counts, "id")
+    return rank_ids(counts, "id", with_total=True)
 
 
 def user_blocks(users: DataFrame, num_blocks: int) -> DataFrame:
     return users.withColumn("blk", F.pmod(F.col("idx"), F.lit(num_blocks)).cast("int"))
 
 
-def item_blocks(items: DataFrame, num_blocks: int, n_items: int) -> DataFrame:
-    blk = F.floor(F.col("idx") * F.lit(num_blocks) / F.lit(max(n_items, 1)))
+def item_blocks(items: DataFrame, num_blocks: int) -> DataFrame:
+    """Contiguous index ranges: ``blk = floor(idx·B / n_items)``."""
+    blk = F.expr(f"(idx * {int(num_blocks)}) div n_ids")
     return items.withColumn("blk", blk.cast("int"))
 
 
@@ -44,9 +45,7 @@ def assign_blocks_with(ratings: DataFrame, users: DataFrame, items: DataFrame, n
 def assign_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:
     """Label every rating with its row block, column block and stratum."""
     users = user_blocks(side_table(ratings, "user_id"), num_blocks)
-    items_ranked = side_table(ratings, "item_id")
-    n_items = items_ranked.count()
-    items = item_blocks(items_ranked, num_blocks, n_items)
+    items = item_blocks(side_table(ratings, "item_id"), num_blocks)
     return assign_blocks_with(ratings, users, items, num_blocks)
 
 

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import seeded_vector
 
 
-def rank_ids(ids: DataFrame, col: str = "id", num_partitions: int | None = None) -> DataFrame:
+def rank_ids(
+    ids: DataFrame, col: str = "id", num_partitions: int | None = None, with_total: bool = False
+) -> DataFrame:
     """Add ``idx`` = number of smaller values of ``col``; ``ids`` must hold distinct values.
 
+    With ``with_total`` the number of ids is added as ``n_ids``.
+
     The ids are range-partitioned and sorted inside each partition, so a row's
     position in its partition comes from ``monotonically_increasing_id``. The
     per-partition counts (one row per partition) give each partition's offset.
@@ -30,11 +34,16 @@ def rank_ids(ids: DataFrame, col: str = "id", num_partitions: int | None = None)
     )
     parts = ranged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy())
+    )
     # One row per partition: a size fixed by the partition count.
-    return ranged.join(F.broadcast(parts), "_part").select(
-        *[c for c in ids.columns], (F.col("_mono") - F.col("_first") + F.col("_offset")).alias("idx")
+    ranked = ranged.join(F.broadcast(parts), "_part").select(
+        *[c for c in ids.columns],
+        (F.col("_mono") - F.col("_first") + F.col("_offset")).alias("idx"),
+        F.col("_total").alias("n_ids"),
     )
+    return ranked if with_total else ranked.drop("n_ids")
 
 
 def index_ids(ratings: DataFrame, col: str) -> DataFrame:

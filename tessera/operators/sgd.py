@@ -25,15 +25,15 @@ import pyarrow as pa
 
 STATE_DDL = (
     "kind string, side string, id bigint, blk int, n bigint, features array<double>, moved double, "
-    "loss double, n_updates bigint, n_nonfinite bigint, "
+    "epoch int, loss double, n_updates bigint, n_nonfinite bigint, delta_w double, delta_h double, "
     "event_id bigint, stratum int, row_block int, step bigint, epsilon double, residual double, "
     "w_after array<double>, h_after array<double>"
 )
 
 _ARROW_TYPES = {
     "kind": pa.string(), "side": pa.string(), "id": pa.int64(), "blk": pa.int32(), "n": pa.int64(),
-    "features": pa.list_(pa.float64()), "moved": pa.float64(), "loss": pa.float64(),
-    "n_updates": pa.int64(), "n_nonfinite": pa.int64(), "event_id": pa.int64(), "stratum": pa.int32(),
+    "features": pa.list_(pa.float64()), "moved": pa.float64(), "epoch": pa.int32(), "loss": pa.float64(),
+    "n_updates": pa.int64(), "n_nonfinite": pa.int64(), "delta_w": pa.float64(), "delta_h": pa.float64(), "event_id": pa.int64(), "stratum": pa.int32(),
     "row_block": pa.int32(), "step": pa.int64(), "epsilon": pa.float64(), "residual": pa.float64(),
     "w_after": pa.list_(pa.float64()), "h_after": pa.list_(pa.float64()),
 }
@@ -44,6 +44,7 @@ STATE_COLUMNS = list(_ARROW_TYPES)
 class SubEpoch:
     """Scalars one sub-epoch needs: the stratum, the first step number and the hyper-parameters."""
 
+    epoch: int
     stratum: int
     num_blocks: int
     step0: int
@@ -136,6 +137,8 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     nonfinite = int((~np.isfinite(w1)).sum() + (~np.isfinite(h1)).sum()) + (0 if math.isfinite(loss) else 1)
 
     nu, ni = len(u_ids), len(i_ids)
+    moved_w = ((w1 - w0) ** 2).sum(axis=1)
+    moved_h = ((h1 - h0) ** 2).sum(axis=1)
     parts = [
         _table(nu + ni, {
             "kind": ["f"] * (nu + ni),
@@ -144,11 +147,11 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
             "blk": np.concatenate([u_blk, i_blk]).astype(np.int32),
             "n": np.concatenate([u_n, i_n]).astype(np.int64),
             "features": pa.concat_arrays([_vectors(w1, nu, rank_u), _vectors(h1, ni, rank_i)]),
-            "moved": np.concatenate([((w1 - w0) ** 2).sum(axis=1), ((h1 - h0) ** 2).sum(axis=1)]),
+            "moved": np.concatenate([moved_w, moved_h]),
         }),
         _table(1, {
-            "kind": ["s"], "loss": [loss], "n_updates": [nr], "n_nonfinite": [nonfinite],
-            "stratum": [cfg.stratum],
+            "kind": ["s"], "epoch": [cfg.epoch], "stratum": [cfg.stratum], "loss": [loss], "n_updates": [nr],
+            "n_nonfinite": [nonfinite], "delta_w": [float(moved_w.sum())], "delta_h": [float(moved_h.sum())],
         }),
     ]
     if trace and nr:

@@ -4,14 +4,16 @@ A run lives in one folder of the shared checkpoint file system:
 
 * ``ratings/stratum=s`` – the blocked ratings, partitioned by stratum so each
   sub-epoch scans only its own stratum;
-* ``state/e<epoch>_s<stratum>`` – the factor state written by each sub-epoch
-  (plus per-block statistics and optional trace rows);
-* ``progress`` – one appended row per completed sub-epoch.
-
-Writing the state after each sub-epoch cuts the lineage, lets a lost executor
-recompute at most one sub-epoch, and makes a stopped run resumable: a restart
-continues after the last sub-epoch recorded in ``progress``; a state folder
-without a progress row (a partly applied sub-epoch) is overwritten.
+* ``state/e0`` – the starting factors with each id's block and degree;
+* ``state/e<epoch>_s<stratum>`` – the factor state written by each sub-epoch,
+  with one statistics row per block and optional trace rows.
+
+Writing the state after each sub-epoch cuts the lineage and lets a lost
+executor cost at most one sub-epoch. When a stopped run is resumed, a
+sub-epoch counts as done when its committed statistics rows account for every
+rating of its stratum and its factor rows for every id; the run continues
+after the longest such prefix of the schedule, and a partly written state
+folder is simply overwritten, so no update is applied twice or lost.
 """
 
 from __future__ import annotations
@@ -26,13 +28,10 @@ from pyspark.sql.utils import AnalysisException
 from tessera.functions.vectors import seeded_vector
 from tessera.operators.blocking import item_blocks, side_table, user_blocks
 from tessera.operators.sgd import STATE_DDL, SubEpoch, block_kernel
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, ship_package
 
 RATINGS_DDL = "user_id bigint, item_id bigint, rating double, event_id bigint, row_block int, col_block int"
-PROGRESS_DDL = (
-    "epoch int, stratum int, state string, loss double, n_updates bigint, "
-    "delta_w double, delta_h double, n_nonfinite bigint"
-)
+STATS_COLUMNS = ["epoch", "stratum", "loss", "n_updates", "n_nonfinite", "delta_w", "delta_h"]
 
 
 class TrainingDiverged(RuntimeError):
@@ -58,6 +57,10 @@ class TrainingParams:
             raise ValueError("lambda must not be negative")
 
 
+def state_path(run_dir: str, epoch: int, stratum: int) -> str:
+    return f"{run_dir}/state/e0" if epoch == 0 else f"{run_dir}/state/e{epoch}_s{stratum}"
+
+
 @dataclass
 class FitResult:
     """Outcome of a run: final factors, per-epoch history and the run folder."""
@@ -65,30 +68,35 @@ class FitResult:
     spark: SparkSession
     run_dir: str
     params: TrainingParams
-    epochs_run: int
+    epochs_run: int = 0
     diverged: bool = False
-    states: dict = field(default_factory=dict)
+    completed: list = field(default_factory=list)
+    stats: dict = field(default_factory=dict)
+
+    def final_state(self) -> str:
+        return state_path(self.run_dir, *self.completed[-1]) if self.completed else state_path(self.run_dir, 0, 0)
 
     def factors(self) -> DataFrame:
         """``(side, id, features)`` after the last completed sub-epoch."""
         return factor_state(self.spark, self.final_state())
 
-    def final_state(self) -> str:
-        return self.states[max(self.states)]
-
     def state_after_epoch(self, epoch: int) -> DataFrame:
         """Factors at the end of ``epoch``; epoch 0 gives the starting vectors."""
-        key = (epoch, self.params.num_blocks - 1) if epoch > 0 else (0, 0)
-        return factor_state(self.spark, self.states[key])
+        return factor_state(self.spark, state_path(self.run_dir, epoch, self.params.num_blocks - 1))
 
-    def progress(self) -> DataFrame:
-        return self.spark.read.schema(PROGRESS_DDL).parquet(f"{self.run_dir}/progress")
+    def sub_epoch_stats(self) -> DataFrame:
+        """One row per completed sub-epoch: loss, updates, non-finite values and factor movement."""
+        rows = [tuple(self.stats[k][c] for c in STATS_COLUMNS) for k in self.completed]
+        ddl = "epoch int, stratum int, loss double, n_updates bigint, n_nonfinite bigint, delta_w double, delta_h double"
+        return self.spark.createDataFrame(rows, ddl)
 
     def history(self) -> DataFrame:
-        return loss_history(self.progress(), self.params.num_blocks)
+        """``(epoch, n_updates, loss, delta_w, delta_h)`` for every fully completed epoch."""
+        return loss_history(self.sub_epoch_stats(), self.params.num_blocks)
 
     def trace(self, epoch: int = 1) -> DataFrame:
-        paths = [p for (e, s), p in sorted(self.states.items()) if e == epoch]
+        """Per-rating trace rows of ``epoch`` (the run must have been traced for it)."""
+        paths = [state_path(self.run_dir, e, s) for (e, s) in self.completed if e == epoch]
         df = self.spark.read.schema(STATE_DDL).parquet(*paths)
         return df.where(F.col("kind") == "t").select(
             "event_id", "stratum", "row_block", "step", "epsilon", "residual", "w_after", "h_after"
@@ -100,21 +108,23 @@ def factor_state(spark: SparkSession, path: str) -> DataFrame:
     return state.where(F.col("kind") == "f").select("side", "id", "features")
 
 
-def loss_history(progress: DataFrame, num_blocks: int) -> DataFrame:
-    """Per epoch: updates, loss (sum over its strata) and the deltas of its last stratum."""
+def loss_history(stats: DataFrame, num_blocks: int) -> DataFrame:
+    """Per complete epoch: updates and loss summed over its strata, deltas of its last stratum."""
     last = F.col("stratum") == F.lit(num_blocks - 1)
-    return progress.groupBy("epoch").agg(
+    per_epoch = stats.groupBy("epoch").agg(
         F.sum("n_updates").alias("n_updates"),
         F.sum("loss").alias("loss"),
         F.max(F.when(last, F.col("delta_w"))).alias("delta_w"),
         F.max(F.when(last, F.col("delta_h"))).alias("delta_h"),
+        F.count("*").alias("_strata"),
     )
+    return per_epoch.where(F.col("_strata") == F.lit(num_blocks)).drop("_strata")
 
 
 def convergence(history: DataFrame, tol: float = 1e-5) -> DataFrame:
     """Signed stop test: converged when neither delta fell by more than ``tol`` since the previous epoch.
 
-    The previous deltas of epoch 1 are taken as 1e9. Growing deltas count as converged.
+    The previous deltas of epoch 1 are taken as 1e9, so growing deltas count as converged.
     """
     ordered = Window.orderBy("epoch")
     prev_w = F.lag("delta_w", 1, 1e9).over(ordered)
@@ -123,40 +133,35 @@ def convergence(history: DataFrame, tol: float = 1e-5) -> DataFrame:
     return history.select("epoch", "delta_w", "delta_h", converged.alias("converged"))
 
 
-def _read_progress(spark: SparkSession, run_dir: str) -> list:
-    try:
-        return spark.read.schema(PROGRESS_DDL).parquet(f"{run_dir}/progress").collect()
-    except AnalysisException:
-        return []
-
-
 def _prepare(
     spark: SparkSession, ratings: DataFrame, params: TrainingParams, run_dir: str,
     initial: DataFrame | None = None,
 ) -> None:
-    """Index, count and block the ratings; write them by stratum, and the starting factors."""
+    """Count, index and block the ratings; write the starting factors and the ratings by stratum."""
     B = params.num_blocks
     if "event_id" not in ratings.columns:
         ratings = ratings.withColumn("event_id", F.lit(0).cast("bigint"))
     ratings = ratings.select("user_id", "item_id", "rating", "event_id")
-    users_ranked = side_table(ratings, "user_id")
-    items_ranked = side_table(ratings, "item_id")
-    n_items = items_ranked.count()
-    users = user_blocks(users_ranked, B)
-    items = item_blocks(items_ranked, B, n_items)
-    factors = users.select(F.lit("u").alias("side"), "id", "blk", "n").unionByName(
+    users = user_blocks(side_table(ratings, "user_id"), B)
+    items = item_blocks(side_table(ratings, "item_id"), B)
+    sides = users.select(F.lit("u").alias("side"), "id", "blk", "n").unionByName(
         items.select(F.lit("i").alias("side"), "id", "blk", "n")
     )
+    seeded = seeded_vector(params.seed, F.col("side"), F.col("id"), params.rank)
     if initial is None:
-        start = seeded_vector(params.seed, F.col("side"), F.col("id"), params.rank)
+        start = seeded
     else:
-        factors = factors.join(initial.select("side", "id", F.col("features").alias("_start")), ["side", "id"], "left")
-        start = F.coalesce(F.col("_start"), seeded_vector(params.seed, F.col("side"), F.col("id"), params.rank))
-    init = factors.select(F.lit("f").alias("kind"), "side", "id", "blk", "n", start.alias("features"))
+        given = initial.select("side", "id", F.col("features").alias("_start"))
+        sides = sides.join(given, ["side", "id"], "left")
+        start = F.coalesce(F.col("_start"), seeded)
+    init = sides.select(F.lit("f").alias("kind"), "side", "id", "blk", "n", start.alias("features"))
     init_state = spark.createDataFrame([], STATE_DDL).unionByName(init, allowMissingColumns=True)
-    init_state.write.mode("overwrite").parquet(f"{run_dir}/state/e0_s0")
-    u = users.select(F.col("id").alias("user_id"), F.col("blk").alias("row_block"))
-    i = items.select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"))
+    init_path = state_path(run_dir, 0, 0)
+    init_state.write.mode("overwrite").parquet(init_path)
+
+    written = spark.read.schema(STATE_DDL).parquet(init_path)
+    u = written.where(F.col("side") == "u").select(F.col("id").alias("user_id"), F.col("blk").alias("row_block"))
+    i = written.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"))
     blocked = ratings.join(u, "user_id").join(i, "item_id").withColumn(
         "stratum", F.pmod(F.col("col_block") - F.col("row_block"), F.lit(B)).cast("int")
     )
@@ -169,49 +174,68 @@ def _prepare(
 
 
 def _stratum_counts(spark: SparkSession, run_dir: str, B: int) -> list[int]:
-    rows = (
-        spark.read.parquet(f"{run_dir}/ratings").groupBy("stratum").count().collect()
-    )
+    rows = spark.read.parquet(f"{run_dir}/ratings").groupBy("stratum").count().collect()
     counts = [0] * B
     for r in rows:
         counts[int(r["stratum"])] = int(r["count"])
     return counts
 
 
-def _stratum_ratings(spark: SparkSession, run_dir: str, stratum: int) -> DataFrame:
-    path = f"{run_dir}/ratings/stratum={stratum}"
-    try:
-        return spark.read.schema(RATINGS_DDL).parquet(path)
-    except AnalysisException:
+def _committed(spark: SparkSession, run_dir: str, counts: list[int], schedule: list) -> dict:
+    """Statistics of the sub-epochs whose state folders hold complete results."""
+    states = spark.read.schema(STATE_DDL).parquet(f"{run_dir}/state/*")
+    init = spark.read.schema(STATE_DDL).parquet(state_path(run_dir, 0, 0)).where(F.col("kind") == "f").count()
+    per_sub = (
+        states.where(F.col("kind").isin("s", "f"))
+        .withColumn("_sub", F.regexp_extract(F.input_file_name(), r"/state/e([0-9]+_s[0-9]+)/", 1))
+        .where(F.col("_sub") != "")
+        .groupBy("_sub")
+        .agg(
+            F.count(F.when(F.col("kind") == "f", 1)).alias("_ids"),
+            *[F.sum(c).alias(c) for c in ("loss", "n_updates", "n_nonfinite", "delta_w", "delta_h")],
+        )
+        .collect()
+    )
+    found = {}
+    for r in per_sub:
+        e, st = (int(x) for x in r["_sub"].split("_s"))
+        if (e, st) in schedule and r["_ids"] == init and r["n_updates"] == counts[st]:
+            found[(e, st)] = dict(r.asDict(), epoch=e, stratum=st)
+    return found
+
+
+def _stratum_ratings(spark: SparkSession, run_dir: str, stratum: int, size: int) -> DataFrame:
+    if size == 0:
         return spark.createDataFrame([], RATINGS_DDL)
+    return spark.read.schema(RATINGS_DDL).parquet(f"{run_dir}/ratings/stratum={stratum}")
 
 
 def run_sub_epoch(
     spark: SparkSession, run_dir: str, params: TrainingParams, epoch: int, stratum: int,
-    step0: int, prev_state: str, trace: bool = False,
-) -> tuple[str, dict]:
-    """Train the blocks of ``stratum`` in parallel and write the new state."""
+    step0: int, prev_state: str, size: int, trace: bool = False,
+) -> dict:
+    """Train the blocks of ``stratum`` in parallel from ``prev_state`` and commit the new state."""
     B = params.num_blocks
-    cfg = SubEpoch(stratum=stratum, num_blocks=B, step0=step0, beta=params.beta, lam=params.lam, trace=trace)
-    ratings = _stratum_ratings(spark, run_dir, stratum).withColumn("key", F.col("row_block"))
+    ship_package(spark)
+    cfg = SubEpoch(epoch=epoch, stratum=stratum, num_blocks=B, step0=step0, beta=params.beta,
+                   lam=params.lam, trace=trace)
+    ratings = _stratum_ratings(spark, run_dir, stratum, size).withColumn("key", F.col("row_block"))
     factors = spark.read.schema(STATE_DDL).parquet(prev_state).where(F.col("kind") == "f")
     key = F.when(F.col("side") == "u", F.col("blk")).otherwise(F.pmod(F.col("blk") - F.lit(stratum), F.lit(B)))
     factors = factors.select("side", "id", "blk", "n", "features", key.cast("int").alias("key"))
+    # Pass-through partitioning puts block r in task r: B tasks, never coalesced into fewer.
     left = ratings.repartitionById(B, "key").groupBy("key")
     right = factors.repartitionById(B, "key").groupBy("key")
     out = left.cogroup(right).applyInArrow(block_kernel(cfg), STATE_DDL)
     obs = Observation(f"sub_epoch_{epoch}_{stratum}")
     observed = out.observe(
         obs,
-        F.coalesce(F.sum("loss"), F.lit(0.0)).alias("loss"),
-        F.coalesce(F.sum("n_updates"), F.lit(0)).alias("n_updates"),
-        F.coalesce(F.sum(F.when(F.col("side") == "u", F.col("moved"))), F.lit(0.0)).alias("delta_w"),
-        F.coalesce(F.sum(F.when(F.col("side") == "i", F.col("moved"))), F.lit(0.0)).alias("delta_h"),
-        F.coalesce(F.sum("n_nonfinite"), F.lit(0)).alias("n_nonfinite"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("loss", "n_updates", "n_nonfinite", "delta_w", "delta_h")],
     )
-    path = f"{run_dir}/state/e{epoch}_s{stratum}"
-    observed.write.mode("overwrite").parquet(path)
-    return path, dict(obs.get)
+    observed.write.mode("overwrite").parquet(state_path(run_dir, epoch, stratum))
+    stats = dict(obs.get)
+    stats.update(epoch=epoch, stratum=stratum)
+    return stats
 
 
 def fit(
@@ -222,64 +246,65 @@ def fit(
     on_divergence: str = "raise",
     stop_after: tuple | None = None,
     initial: DataFrame | None = None,
+    resume: bool = False,
 ) -> FitResult:
     """Learn user and item factors from ``(user_id, item_id, rating[, event_id])``.
 
-    ``run_dir`` defaults to a new folder under the session's checkpoint folder;
-    pointing it at an existing run resumes that run after its last recorded
-    sub-epoch. ``initial`` may give starting vectors ``(side, id, features)``
-    in place of the seeded ones. ``stop_after=(epoch, stratum)`` ends the run early (for tests of
-    resumption). With ``params.tol`` set, training stops after the first epoch
-    that passes the stop test. ``on_divergence`` is ``'raise'`` or ``'stop'``.
+    ``run_dir`` defaults to a new folder under the session's checkpoint folder.
+    With ``resume=True`` the run in ``run_dir`` continues after its last
+    recorded sub-epoch. ``initial`` may give starting vectors ``(side, id, features)``
+    in place of the seeded ones. ``stop_after=(epoch, stratum)`` ends the run
+    there. With ``params.tol`` set, training stops after the first epoch that
+    passes the stop test. ``on_divergence`` is ``'raise'`` or ``'stop'``.
     """
     params.validate()
     spark = ratings.sparkSession
-    run_dir = run_dir or new_work_dir(spark, "fit")
     B = params.num_blocks
-    done = {(r["epoch"], r["stratum"]): r for r in _read_progress(spark, run_dir)}
-    if not done:
+    schedule = [(e, s) for e in range(1, params.epochs + 1) for s in range(B)]
+
+    if resume and run_dir is None:
+        raise ValueError("resuming needs the run_dir of the run to continue")
+    run_dir = run_dir or new_work_dir(spark, "fit")
+    if not resume:
         _prepare(spark, ratings, params, run_dir, initial)
     counts = _stratum_counts(spark, run_dir, B)
+    result = FitResult(spark, run_dir, params)
+    if resume:
+        found = _committed(spark, run_dir, counts, schedule)
+        for key in schedule:
+            if key not in found:
+                break
+            result.completed.append(key)
+            result.stats[key] = found[key]
     nnz = sum(counts)
     before = [sum(counts[:s]) for s in range(B)]
 
-    result = FitResult(spark, run_dir, params, epochs_run=0, states={(0, 0): f"{run_dir}/state/e0_s0"})
-    for (e, s), row in done.items():
-        result.states[(e, s)] = row["state"]
-    prev_state = result.final_state()
     prev_deltas = (1e9, 1e9)
-    for epoch in range(1, params.epochs + 1):
-        for stratum in range(B):
-            if (epoch, stratum) in done:
-                continue
+    for epoch, stratum in schedule:
+        key = (epoch, stratum)
+        if key not in result.stats:
             step0 = (epoch - 1) * nnz + before[stratum]
-            path, stats = run_sub_epoch(
-                spark, run_dir, params, epoch, stratum, step0, prev_state, trace=epoch in trace_epochs
+            stats = run_sub_epoch(
+                spark, run_dir, params, epoch, stratum, step0, result.final_state(), counts[stratum],
+                trace=epoch in trace_epochs,
             )
-            row = (epoch, stratum, path, float(stats["loss"]), int(stats["n_updates"]),
-                   float(stats["delta_w"]), float(stats["delta_h"]), int(stats["n_nonfinite"]))
-            spark.createDataFrame([row], PROGRESS_DDL).coalesce(1).write.mode("append").parquet(
-                f"{run_dir}/progress"
-            )
-            done[(epoch, stratum)] = dict(zip(
-                ["epoch", "stratum", "state", "loss", "n_updates", "delta_w", "delta_h", "n_nonfinite"], row
-            ))
-            result.states[(epoch, stratum)] = path
-            prev_state = path
-            if row[7] > 0 or not math.isfinite(row[3]):
-                result.diverged = True
-                result.epochs_run = epoch
-                if on_divergence == "raise":
-                    raise TrainingDiverged(f"non-finite loss or factor in epoch {epoch}, stratum {stratum}")
-                return result
-            if stop_after is not None and (epoch, stratum) == tuple(stop_after):
-                result.epochs_run = epoch
-                return result
-        result.epochs_run = epoch
-        if params.tol is not None:
-            last = done[(epoch, B - 1)]
-            dw, dh = last["delta_w"], last["delta_h"]
-            if prev_deltas[0] - dw <= params.tol and prev_deltas[1] - dh <= params.tol:
-                break
-            prev_deltas = (dw, dh)
+            result.stats[key] = stats
+            result.completed.append(key)
+        stats = result.stats[key]
+        if stats["n_nonfinite"] > 0 or not math.isfinite(stats["loss"]):
+            result.diverged = True
+            result.epochs_run = epoch
+            if on_divergence == "raise":
+                raise TrainingDiverged(f"non-finite loss or factor in epoch {epoch}, stratum {stratum}")
+            return result
+        if stop_after is not None and key == tuple(stop_after):
+            result.epochs_run = epoch
+            return result
+        if stratum == B - 1:
+            result.epochs_run = epoch
+            if params.tol is not None:
+                dw, dh = stats["delta_w"], stats["delta_h"]
+                if prev_deltas[0] - dw <= params.tol and prev_deltas[1] - dh <= params.tol:
+                    break
+                prev_deltas = (dw, dh)
     return result

@@ -51,3 +51,38 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tessera`` importable in Python workers that run its Arrow functions.
+
+    When the package's folder is not already on the workers' ``PYTHONPATH``, a zip of
+    the package is added to the context once (``SparkContext.addPyFile``), the
+    standard way to distribute Python code with a job.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tessera
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(tessera.__file__))
+    parent = os.path.dirname(package_dir)
+    on_path = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in on_path:
+        archive = os.path.join(tempfile.mkdtemp(prefix="tessera-"), "tessera.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+    _SHIPPED.add(key)
