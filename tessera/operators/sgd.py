@@ -80,8 +80,23 @@ def _side(factors: pa.Table, mask: np.ndarray):
     return ids[order], blk[order], n[order], values.reshape(-1, rank)[order] if rank else values.reshape(0, 0), rank
 
 
+_RATING_TYPES = {"user_id": pa.int64(), "item_id": pa.int64(), "rating": pa.float64(), "event_id": pa.int64(),
+                 "row_block": pa.int32()}
+_FACTOR_TYPES = {"side": pa.string(), "id": pa.int64(), "blk": pa.int32(), "n": pa.int64(),
+                 "features": pa.list_(pa.float64())}
+
+
+def _or_empty(table: pa.Table, types: dict) -> pa.Table:
+    """A cogroup side without rows may arrive without columns; give it the expected ones."""
+    if all(name in table.column_names for name in types):
+        return table
+    return pa.table({name: pa.array([], type=t) for name, t in types.items()})
+
+
 def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     """Sequential SGD over one block; returns factor rows, a stats row and optional trace rows."""
+    ratings = _or_empty(ratings, _RATING_TYPES)
+    factors = _or_empty(factors, _FACTOR_TYPES)
     sides = np.asarray(factors.column("side").to_numpy(zero_copy_only=False))
     u_ids, u_blk, u_n, w0, rank_u = _side(factors, sides == "u")
     i_ids, i_blk, i_n, h0, rank_i = _side(factors, sides == "i")
