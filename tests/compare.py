@@ -15,14 +15,29 @@ TABLES = [
 ]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = Path(data_dir) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    return ResultRows([d[0] for d in cur.description], cur.fetchall())
+
+
+class ResultRows:
+    """Rows fetched from DuckDB, with the small part of the Arrow table interface the checks use."""
+
+    def __init__(self, column_names: list[str], rows: list[tuple]):
+        self.column_names = column_names
+        self.rows = rows
+
+    def to_pylist(self) -> list[dict]:
+        return [dict(zip(self.column_names, r)) for r in self.rows]
+
+    def __len__(self) -> int:
+        return len(self.rows)
 
 
 def _norm(v):
@@ -72,18 +87,17 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+def rows_of(table, columns: list[str]) -> list[tuple]:
+    """Rows of an Arrow table as tuples of plain Python values, in a canonical order."""
+    out = [tuple(_norm(rec[c]) for c in columns) for rec in table.to_pylist()]
     return sorted(out, key=_sort_key)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    columns = list(expected.columns)
-    got_pdf = spark_df.toPandas()
-    assert sorted(got_pdf.columns) == sorted(columns), (list(got_pdf.columns), columns)
-    got, want = rows_of(got_pdf, columns), rows_of(expected, columns)
+def assert_same_rows(spark_df, expected, rel: float = 1e-9) -> None:
+    columns = list(expected.column_names)
+    got_table = spark_df.toArrow()
+    assert sorted(got_table.column_names) == sorted(columns), (got_table.column_names, columns)
+    got, want = rows_of(got_table, columns), rows_of(expected, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert _close(g, w, rel), f"row {g} != expected {w}"
