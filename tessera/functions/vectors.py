@@ -57,7 +57,8 @@ def is_zero_vector(v) -> Column:
 
 def seeded_unit(seed, *parts) -> Column:
     """A uniform value in [0, 1): the first 8 hex digits of md5('seed:part:...') over 2^32."""
-    key = F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts])
+    seed_c = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    key = F.concat_ws(":", seed_c, *[p.cast("string") for p in parts])
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
 
 

@@ -46,6 +46,31 @@ def rank_ids(
     return ranked if with_total else ranked.drop("n_ids")
 
 
+def rank_ids_within(ids: DataFrame, by: str, col: str = "id", num_partitions: int | None = None) -> DataFrame:
+    """Add ``idx`` = number of smaller ``col`` values with the same ``by`` value, and ``n_ids`` per ``by``.
+
+    The grouped form of :func:`rank_ids`: ids are range-partitioned on ``(by, col)``;
+    a group may span partitions, so offsets accumulate per group over partitions.
+    """
+    spark = ids.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        ids.repartitionByRange(n, by, col)
+        .sortWithinPartitions(by, col)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    parts = ranged.groupBy("_part", by).agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        "n_ids", F.sum("_n").over(Window.partitionBy(by))
+    )
+    # At most one row per (partition, group): bounded by partitions times groups.
+    return ranged.join(F.broadcast(parts), ["_part", by]).select(
+        *ids.columns, (F.col("_mono") - F.col("_first") + F.col("_offset")).alias("idx"), "n_ids"
+    )
+
+
 def index_ids(ratings: DataFrame, col: str) -> DataFrame:
     """``(id, idx)`` for the distinct values of ``col``."""
     return rank_ids(ratings.select(F.col(col).alias("id")).distinct())
