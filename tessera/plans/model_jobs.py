@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import export, model, products
+from tessera.operators import export, model, products, similarity
 from tessera.plans.inputs import current_vectors
 from tessera.session import load_table, new_work_dir
 from tessera.sources.dense import item_matrix_from_lines, model_from_dense, user_matrix_from_lines
@@ -126,3 +126,13 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("row_id").alias("item_id"), F.col("rank").cast("int").alias("rank"),
         F.col("col_id").alias("other_item_id"), F.col("score").alias("similarity"),
     )
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten most similar items of every item, probing a few k-means clusters instead of all items."""
+    items = _side(current_vectors(spark, data_dir), "i").where(F.exists("features", lambda x: x != 0.0))
+    top = similarity.approx_similar(items, k=TOP_K)
+    return top.select(
+        F.col("row_id").alias("item_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("col_id").alias("other_item_id"), F.col("score").alias("similarity"),
+    )

@@ -38,3 +38,26 @@ def test_sampled_error_within_five_percent(spark, request, dataset):
     got = scoring_jobs.sampled_reconstruction_error(spark, data_dir).collect()[0]
     assert got["n_sampled"] >= 0.01 * exact["n"]
     assert abs(got["mse_estimate"] - exact["mse"]) <= 0.05 * exact["mse"]
+
+
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_approx_similar_items_recall_and_exact_cosines(spark, request, dataset):
+    from tessera.plans import model_jobs
+
+    data_dir = request.getfixturevalue(dataset)
+    exact = duckdb_rows(data_dir, reference_sql("similar_items")).to_pylist()
+    top = {(r["item_id"], r["other_item_id"]): r["similarity"] for r in exact}
+    got = model_jobs.approx_similar_items(spark, data_dir).collect()
+    per_item = {}
+    for r in got:
+        per_item.setdefault(r["item_id"], []).append((r["rank"], r["similarity"]))
+    assert set(per_item) == {r["item_id"] for r in exact}
+    for ranks in per_item.values():
+        ranks.sort()
+        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1))
+        assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+    hits = sum((r["item_id"], r["other_item_id"]) in top for r in got)
+    assert hits >= 0.9 * len(got)
+    for r in got:
+        if (r["item_id"], r["other_item_id"]) in top:
+            assert r["similarity"] == pytest.approx(top[(r["item_id"], r["other_item_id"])], abs=1e-12)
