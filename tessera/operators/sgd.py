@@ -166,6 +166,7 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
         }),
         _table(1, {
             "kind": ["s"], "epoch": [cfg.epoch], "stratum": [cfg.stratum], "loss": [loss], "n_updates": [nr],
+            "row_block": [int(u_blk[0]) if nu else (int(ratings.column("row_block")[0].as_py()) if nr else -1)],
             "n_nonfinite": [nonfinite], "delta_w": [float(moved_w.sum())], "delta_h": [float(moved_h.sum())],
         }),
     ]

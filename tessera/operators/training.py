@@ -2,8 +2,10 @@
 
 A run lives in one folder of the shared checkpoint file system:
 
-* ``ratings/stratum=s`` – the blocked ratings, partitioned by stratum so each
-  sub-epoch scans only its own stratum;
+* ``ratings/stratum=s`` – the blocked ratings as an external table partitioned
+  by stratum and bucketed by block, so each sub-epoch scans only its own stratum
+  and every block's ratings reach their task without a shuffle: across the
+  whole run only the factor rows move between tasks;
 * ``state/e0`` – the starting factors with each id's block and degree;
 * ``state/e<epoch>_s<stratum>`` – the factor state written by each sub-epoch,
   with one statistics row per block and optional trace rows.
@@ -164,17 +166,69 @@ def _prepare(
     i = written.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"))
     blocked = ratings.join(u, "user_id").join(i, "item_id").withColumn(
         "stratum", F.pmod(F.col("col_block") - F.col("row_block"), F.lit(B)).cast("int")
-    )
+    ).withColumn("slot", block_slot("row_block", B))
     (
-        blocked.repartition("stratum", "row_block")
+        blocked.select("user_id", "item_id", "rating", "event_id", "row_block", "col_block", "slot", "stratum")
         .write.mode("overwrite")
         .partitionBy("stratum")
-        .parquet(f"{run_dir}/ratings")
+        .bucketBy(B, "slot")
+        .option("path", f"{run_dir}/ratings")
+        .saveAsTable(ratings_table(run_dir))
+    )
+
+
+_SLOTS: dict = {}
+
+
+def slot_values(spark: SparkSession, num_blocks: int) -> list[int]:
+    """For each block r, a small integer whose bucket under Spark's hash partitioning is r.
+
+    Bucketing the ratings on these values maps block r to bucket r, one block per task.
+    """
+    if num_blocks not in _SLOTS:
+        found: dict = {}
+        start = 0
+        while len(found) < num_blocks:
+            span = 64 * num_blocks
+            rows = spark.range(start, start + span).select(
+                F.col("id").cast("int").alias("v"), F.pmod(F.hash(F.col("id").cast("int")), F.lit(num_blocks)).alias("b")
+            ).groupBy("b").agg(F.min("v").alias("v")).collect()
+            for r in rows:
+                found.setdefault(int(r["b"]), int(r["v"]))
+            start += span
+        _SLOTS[num_blocks] = [found[b] for b in range(num_blocks)]
+    return _SLOTS[num_blocks]
+
+
+def block_slot(block_col: str, num_blocks: int):
+    spark = SparkSession.getActiveSession()
+    values = slot_values(spark, num_blocks)
+    pairs = [x for b, v in enumerate(values) for x in (F.lit(b), F.lit(v))]
+    return F.element_at(F.create_map(*pairs), F.col(block_col)).cast("int")
+
+
+def ratings_table(run_dir: str) -> str:
+    """Catalog name of a run's blocked-ratings table (an external table in the run folder)."""
+    import hashlib
+
+    return "tessera_ratings_" + hashlib.md5(run_dir.encode()).hexdigest()[:16]
+
+
+def _register_ratings(spark: SparkSession, run_dir: str, B: int) -> None:
+    """Re-register a run's bucketed ratings table from its files (after a restart of the application)."""
+    name = ratings_table(run_dir)
+    if spark.catalog.tableExists(name):
+        return
+    spark.sql(
+        f"CREATE TABLE {name} (user_id BIGINT, item_id BIGINT, rating DOUBLE, event_id BIGINT, row_block INT, "
+        f"col_block INT, slot INT, stratum INT) USING parquet PARTITIONED BY (stratum) "
+        f"CLUSTERED BY (slot) INTO {B} BUCKETS LOCATION '{run_dir}/ratings'"
     )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def _stratum_counts(spark: SparkSession, run_dir: str, B: int) -> list[int]:
-    rows = spark.read.parquet(f"{run_dir}/ratings").groupBy("stratum").count().collect()
+    rows = spark.table(ratings_table(run_dir)).groupBy("stratum").count().collect()
     counts = [0] * B
     for r in rows:
         counts[int(r["stratum"])] = int(r["count"])
@@ -192,52 +246,68 @@ def _committed(spark: SparkSession, run_dir: str, counts: list[int], schedule: l
         .groupBy("_sub")
         .agg(
             F.count(F.when(F.col("kind") == "f", 1)).alias("_ids"),
-            *[F.sum(c).alias(c) for c in ("loss", "n_updates", "n_nonfinite", "delta_w", "delta_h")],
+            F.collect_list(F.when(F.col("kind") == "s", F.struct("row_block", *SUMMED))).alias("_blocks"),
         )
         .collect()
     )
     found = {}
     for r in per_sub:
         e, st = (int(x) for x in r["_sub"].split("_s"))
-        if (e, st) in schedule and r["_ids"] == init and r["n_updates"] == counts[st]:
-            found[(e, st)] = dict(r.asDict(), epoch=e, stratum=st)
+        stats = combine_blocks(r["_blocks"])
+        if (e, st) in schedule and r["_ids"] == init and stats["n_updates"] == counts[st]:
+            found[(e, st)] = dict(stats, epoch=e, stratum=st)
     return found
 
 
-def _stratum_ratings(spark: SparkSession, run_dir: str, stratum: int, size: int) -> DataFrame:
-    if size == 0:
-        return spark.createDataFrame([], RATINGS_DDL)
-    return spark.read.schema(RATINGS_DDL).parquet(f"{run_dir}/ratings/stratum={stratum}")
+def _stratum_ratings(spark: SparkSession, run_dir: str, stratum: int) -> DataFrame:
+    return spark.table(ratings_table(run_dir)).where(F.col("stratum") == F.lit(stratum)).drop("stratum")
 
 
 def run_sub_epoch(
     spark: SparkSession, run_dir: str, params: TrainingParams, epoch: int, stratum: int,
-    step0: int, prev_state: str, size: int, trace: bool = False,
+    step0: int, prev_state: str, trace: bool = False,
 ) -> dict:
     """Train the blocks of ``stratum`` in parallel from ``prev_state`` and commit the new state."""
     B = params.num_blocks
     ship_package(spark)
     cfg = SubEpoch(epoch=epoch, stratum=stratum, num_blocks=B, step0=step0, beta=params.beta,
                    lam=params.lam, trace=trace)
-    ratings = _stratum_ratings(spark, run_dir, stratum, size).withColumn("key", F.col("row_block"))
+    ratings = _stratum_ratings(spark, run_dir, stratum)
     factors = spark.read.schema(STATE_DDL).parquet(prev_state).where(F.col("kind") == "f")
     key = F.when(F.col("side") == "u", F.col("blk")).otherwise(F.pmod(F.col("blk") - F.lit(stratum), F.lit(B)))
-    factors = factors.select("side", "id", "blk", "n", "features", key.cast("int").alias("key"))
-    # Pass-through partitioning puts block r in task r: B tasks, never coalesced into fewer.
-    left = ratings.repartitionById(B, "key").groupBy("key")
-    right = factors.repartitionById(B, "key").groupBy("key")
+    factors = factors.select("side", "id", "blk", "n", "features", key.cast("int").alias("key")).withColumn(
+        "slot", block_slot("key", B)
+    )
+    # The ratings are read bucketed by slot (block r in bucket r); hash-partitioning the factor rows on
+    # the same slot values meets them there, so only the factor rows are shuffled.
+    left = ratings.groupBy("slot")
+    right = factors.repartition(B, "slot").groupBy("slot")
     out = left.cogroup(right).applyInArrow(block_kernel(cfg), STATE_DDL)
     obs = Observation(f"sub_epoch_{epoch}_{stratum}")
-    observed = out.observe(
-        obs,
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("loss", "n_updates", "n_nonfinite", "delta_w", "delta_h")],
-    )
+    per_block = F.struct("row_block", *SUMMED)
+    observed = out.observe(obs, F.collect_list(F.when(F.col("kind") == "s", per_block)).alias("blocks"))
     observed.write.mode("overwrite").parquet(state_path(run_dir, epoch, stratum))
-    stats = dict(obs.get)
+    stats = combine_blocks(obs.get["blocks"])
     stats.update(epoch=epoch, stratum=stratum)
     return stats
 
 
+SUMMED = ("loss", "n_updates", "n_nonfinite", "delta_w", "delta_h")
+
+
+def combine_blocks(blocks: list) -> dict:
+    """Sum per-block statistics in block order, so the totals do not depend on task timing."""
+    ordered = sorted(blocks, key=lambda b: b["row_block"])
+    totals = {c: 0 for c in SUMMED}
+    for b in ordered:
+        for c in SUMMED:
+            totals[c] += b[c] or 0
+    totals["loss"] = float(totals["loss"])
+    totals["delta_w"] = float(totals["delta_w"])
+    totals["delta_h"] = float(totals["delta_h"])
+    return totals
+
+
 def fit(
     ratings: DataFrame,
     params: TrainingParams,
@@ -267,6 +337,8 @@ def fit(
     run_dir = run_dir or new_work_dir(spark, "fit")
     if not resume:
         _prepare(spark, ratings, params, run_dir, initial)
+    else:
+        _register_ratings(spark, run_dir, B)
     counts = _stratum_counts(spark, run_dir, B)
     result = FitResult(spark, run_dir, params)
     if resume:
@@ -285,7 +357,7 @@ def fit(
         if key not in result.stats:
             step0 = (epoch - 1) * nnz + before[stratum]
             stats = run_sub_epoch(
-                spark, run_dir, params, epoch, stratum, step0, result.final_state(), counts[stratum],
+                spark, run_dir, params, epoch, stratum, step0, result.final_state(),
                 trace=epoch in trace_epochs,
             )
             result.stats[key] = stats
