@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.prepare import rank_ids
+from tessera.operators.prepare import position_within, rank_ids
 
 
 def side_table(ratings: DataFrame, col: str) -> DataFrame:
@@ -74,9 +74,9 @@ def step_sizes(blocked: DataFrame, num_blocks: int, epoch: int, beta: float, ord
     sizes = stratum_sizes(blocked, num_blocks)
     nnz = F.sum("n").over(Window.partitionBy())
     sizes = sizes.withColumn("nnz", nnz)
-    in_block = Window.partitionBy("stratum", "row_block").orderBy(*order)
+    # Positions are numbered over range partitions, so a large block is not sorted by one task.
+    ranked = position_within(blocked, ["stratum", "row_block"], order)
     # ``sizes`` has one row per stratum, so the broadcast is bounded by B.
-    ranked = blocked.withColumn("position", F.row_number().over(in_block) - F.lit(1))
     step = F.lit(epoch - 1) * F.col("nnz") + F.col("n_before") + F.col("position")
     return ranked.join(F.broadcast(sizes.select("stratum", "n_before", "nnz")), "stratum").select(
         *blocked.columns,

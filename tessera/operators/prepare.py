@@ -71,6 +71,31 @@ def rank_ids_within(ids: DataFrame, by: str, col: str = "id", num_partitions: in
     )
 
 
+def position_within(
+    df: DataFrame, by: list[str], order: list[str], name: str = "position", num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = 0-based rank of each row inside its ``by`` group in ``order`` (ties broken by row order).
+
+    Like :func:`rank_ids_within` but for several grouping and ordering columns:
+    a large group is spread over several range partitions instead of one task.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    parts = ranged.groupBy("_part", *by).agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # At most one row per (partition, group).
+    return ranged.join(F.broadcast(parts), ["_part", *by]).select(
+        *df.columns, (F.col("_mono") - F.col("_first") + F.col("_offset")).alias(name)
+    )
+
+
 def index_ids(ratings: DataFrame, col: str) -> DataFrame:
     """``(id, idx)`` for the distinct values of ``col``."""
     return rank_ids(ratings.select(F.col(col).alias("id")).distinct())
