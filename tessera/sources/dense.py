@@ -8,7 +8,7 @@ the ``k`` factor values. The item matrix ``H`` has one line per factor; field
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import trim_ascii
@@ -27,32 +27,34 @@ def user_matrix_from_lines(lines: DataFrame, line_no_col: str = "line_no", line_
 def item_matrix_from_lines(lines: DataFrame, factor_col: str = "factor_no", line_col: str = "line") -> DataFrame:
     """``(id, features)``: id = column number c, features = column c of every factor line in order.
 
-    Lines of unequal field counts fail the job. Each line is exploded by its own
-    task; every item's group holds exactly one value per factor.
+    Lines of unequal field counts fail the job: then some item misses a value of
+    some line, which each item's group checks against the number of lines. Each
+    line is exploded by its own task; no task sees more than one whole line.
     """
-    counted = lines.select(
-        F.col(factor_col).cast("int").alias("factor_no"),
-        F.split(F.col(line_col), ",").alias("_fields"),
-    ).withColumn("_n", F.size("_fields"))
-    everywhere = Window.partitionBy()
-    checked = counted.withColumn(
-        "_fields",
-        F.when(
-            F.min("_n").over(everywhere) == F.max("_n").over(everywhere), F.col("_fields")
-        ).otherwise(F.raise_error(F.lit("item matrix lines have unequal field counts"))),
+    fields = lines.select(
+        F.col(factor_col).cast("int").alias("factor_no"), F.split(F.col(line_col), ",").alias("_fields")
     )
-    cells = checked.repartition("factor_no").select(
+    # One row: the number of factor lines, joined to every item on a constant key.
+    n_lines = lines.agg(F.count("*").alias("_k")).withColumn("_one", F.lit(1))
+    cells = fields.repartition("factor_no").select(
         "factor_no", F.posexplode("_fields").alias("_pos", "_v")
     ).select(
         "factor_no",
         (F.col("_pos") + F.lit(1)).cast("bigint").alias("id"),
         trim_ascii("_v").cast("double").alias("value"),
     )
-    return cells.groupBy("id").agg(
+    items = cells.groupBy("id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("factor_no", "value"))), lambda x: x["value"]
         ).alias("features")
     )
+    checked = items.withColumn("_one", F.lit(1)).join(F.broadcast(n_lines), "_one")
+    return checked.select(
+        "id",
+        F.when(F.size("features") == F.col("_k"), F.col("features"))
+        .otherwise(F.raise_error(F.lit("item matrix lines have unequal field counts")))
+        .alias("features"),
+    )
 
 
 def read_user_matrix(spark: SparkSession, path: str) -> DataFrame:

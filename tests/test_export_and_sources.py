@@ -27,6 +27,17 @@ def test_dense_matrices_round_trip(spark, tmp_path, rank):
     assert h[1] == [0.0] * rank and h[2] == vals and h[3] == [1e-300] * rank
 
 
+def test_item_matrix_with_unequal_lines_fails(spark, tmp_path):
+    (tmp_path / "H").mkdir()
+    (tmp_path / "H" / "part-00000").write_text("0.5,0.25,1.0\n0.5,0.25\n")
+    with pytest.raises(Exception, match="unequal field counts"):
+        read_item_matrix(spark, str(tmp_path / "H")).collect()
+    (tmp_path / "H2").mkdir()
+    (tmp_path / "H2" / "part-00000").write_text("0.5,0.25\n1.5,2.5\n")
+    h = {r["id"]: list(r["features"]) for r in read_item_matrix(spark, str(tmp_path / "H2")).collect()}
+    assert h == {1: [0.5, 1.5], 2: [0.25, 2.5]}
+
+
 def test_written_lines_are_in_order_and_parse_back_exactly(spark, sf0001):
     lines = model_jobs.write_user_matrix(spark, sf0001).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
