@@ -2,6 +2,8 @@
 
 A run lives in one folder of the shared checkpoint file system:
 
+* ``input`` – the training ratings as given, written once so that indexing,
+  blocking and range sampling do not each recompute them;
 * ``ratings/stratum=s`` – the blocked ratings as an external table partitioned
   by stratum and bucketed by block, so each sub-epoch scans only its own stratum
   and every block's ratings reach their task without a shuffle: across the
@@ -143,7 +145,10 @@ def _prepare(
     B = params.num_blocks
     if "event_id" not in ratings.columns:
         ratings = ratings.withColumn("event_id", F.lit(0).cast("bigint"))
-    ratings = ratings.select("user_id", "item_id", "rating", "event_id")
+    # Written once: the side tables, the range sampling and the blocked table all read
+    # the ratings, and the input may be a costly cleaning of a raw log.
+    ratings.select("user_id", "item_id", "rating", "event_id").write.mode("overwrite").parquet(f"{run_dir}/input")
+    ratings = spark.read.parquet(f"{run_dir}/input")
     users = user_blocks(side_table(ratings, "user_id"), B)
     items = item_blocks(side_table(ratings, "item_id"), B)
     sides = users.select(F.lit("u").alias("side"), "id", "blk", "n").unionByName(
