@@ -11,6 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import seeded_vector
+from tessera.session import checkpointed
+
+
+def range_numbered(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``keys``, with ``_part`` and ``_mono`` (row order) added.
+
+    The result is checkpointed in the shared folder. Range bounds come from a
+    random sample, so two evaluations of the same range partitioning can split
+    the data differently; the numbering functions read the partition counts and
+    the rows from this one materialized copy so that both agree.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    return checkpointed(ranged)
 
 
 def rank_ids(
@@ -24,14 +44,7 @@ def rank_ids(
     position in its partition comes from ``monotonically_increasing_id``. The
     per-partition counts (one row per partition) give each partition's offset.
     """
-    spark = ids.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        ids.repartitionByRange(n, col)
-        .sortWithinPartitions(col)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
+    ranged = range_numbered(ids, [col], num_partitions)
     parts = ranged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
@@ -52,14 +65,7 @@ def rank_ids_within(ids: DataFrame, by: str, col: str = "id", num_partitions: in
     The grouped form of :func:`rank_ids`: ids are range-partitioned on ``(by, col)``;
     a group may span partitions, so offsets accumulate per group over partitions.
     """
-    spark = ids.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        ids.repartitionByRange(n, by, col)
-        .sortWithinPartitions(by, col)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
+    ranged = range_numbered(ids, [by, col], num_partitions)
     parts = ranged.groupBy("_part", by).agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
@@ -79,14 +85,7 @@ def position_within(
     Like :func:`rank_ids_within` but for several grouping and ordering columns:
     a large group is spread over several range partitions instead of one task.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
+    ranged = range_numbered(df, [*by, *order], num_partitions)
     parts = ranged.groupBy("_part", *by).agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
