@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.prepare import position_within, rank_ids
+from tessera.operators.prepare import position_within, rank_ids, rank_ids_within
 
 
 def side_table(ratings: DataFrame, col: str) -> DataFrame:
@@ -20,6 +20,25 @@ def side_table(ratings: DataFrame, col: str) -> DataFrame:
     return rank_ids(counts, "id", with_total=True)
 
 
+def blocked_sides(ratings: DataFrame, num_blocks: int) -> DataFrame:
+    """``(side, id, n, idx, n_ids, blk)`` for every user (side ``u``) and item (side ``i``).
+
+    Both sides are counted and numbered in one pass (ids are ranked within their
+    side), then blocked: users by ``idx mod B``, items by contiguous index ranges.
+    """
+    counts = ratings.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n")).select(
+        F.lit("u").alias("side"), "id", "n"
+    ).unionByName(
+        ratings.groupBy(F.col("item_id").alias("id")).agg(F.count("*").alias("n")).select(
+            F.lit("i").alias("side"), "id", "n"
+        )
+    )
+    ranked = rank_ids_within(counts, "side", "id")
+    B = int(num_blocks)
+    blk = F.when(F.col("side") == "u", F.pmod(F.col("idx"), F.lit(B))).otherwise(F.expr(f"(idx * {B}) div n_ids"))
+    return ranked.withColumn("blk", blk.cast("int"))
+
+
 def user_blocks(users: DataFrame, num_blocks: int) -> DataFrame:
     return users.withColumn("blk", F.pmod(F.col("idx"), F.lit(num_blocks)).cast("int"))
 
@@ -44,8 +63,9 @@ def assign_blocks_with(ratings: DataFrame, users: DataFrame, items: DataFrame, n
 
 def assign_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:
     """Label every rating with its row block, column block and stratum."""
-    users = user_blocks(side_table(ratings, "user_id"), num_blocks)
-    items = item_blocks(side_table(ratings, "item_id"), num_blocks)
+    sides = blocked_sides(ratings, num_blocks)
+    users = sides.where(F.col("side") == "u")
+    items = sides.where(F.col("side") == "i")
     return assign_blocks_with(ratings, users, items, num_blocks)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.vectors import seeded_vector
-from tessera.operators.blocking import item_blocks, side_table, user_blocks
+from tessera.operators.blocking import blocked_sides
 from tessera.operators.sgd import STATE_DDL, SubEpoch, block_kernel
 from tessera.session import new_work_dir, ship_package
 
@@ -149,11 +149,7 @@ def _prepare(
     # the ratings, and the input may be a costly cleaning of a raw log.
     ratings.select("user_id", "item_id", "rating", "event_id").write.mode("overwrite").parquet(f"{run_dir}/input")
     ratings = spark.read.parquet(f"{run_dir}/input")
-    users = user_blocks(side_table(ratings, "user_id"), B)
-    items = item_blocks(side_table(ratings, "item_id"), B)
-    sides = users.select(F.lit("u").alias("side"), "id", "blk", "n").unionByName(
-        items.select(F.lit("i").alias("side"), "id", "blk", "n")
-    )
+    sides = blocked_sides(ratings, B).select("side", "id", "blk", "n")
     seeded = seeded_vector(params.seed, F.col("side"), F.col("id"), params.rank)
     if initial is None:
         start = seeded
