@@ -2,6 +2,7 @@
 
 import random
 
+from tessera.operators.blocking import blocked_sides
 from tessera.operators.prepare import position_within, rank_ids, rank_ids_within
 
 
@@ -40,3 +41,22 @@ def test_position_within_matches_a_sort_per_group(spark):
         by_pos = sorted(members, key=lambda m: got[m[2]])
         assert [got[m[2]] for m in by_pos] == list(range(len(members)))
         assert [(m[0], m[1]) for m in by_pos] == [(m[0], m[1]) for m in members]
+
+
+def test_blocked_sides_match_python(spark):
+    rnd = random.Random(5)
+    # Ids with gaps and negative values; one user holds a large share of the ratings.
+    rows = [(7, rnd.choice([-3, 0, 2, 9, 40]), 1.0) for _ in range(400)]
+    rows += [(rnd.randrange(-20, 300), rnd.randrange(-5, 60), 2.0) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    B = 4
+    got = {(r["side"], r["id"]): (r["n"], r["idx"], r["blk"]) for r in blocked_sides(df, B).collect()}
+    for side, pos in (("u", 0), ("i", 1)):
+        degree: dict = {}
+        for row in rows:
+            degree[row[pos]] = degree.get(row[pos], 0) + 1
+        ids = sorted(degree)
+        for idx, i in enumerate(ids):
+            blk = idx % B if side == "u" else (idx * B) // len(ids)
+            assert got[(side, i)] == (degree[i], idx, blk)
+    assert len(got) == len({r[0] for r in rows}) + len({r[1] for r in rows})
