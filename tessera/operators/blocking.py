@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.prepare import position_within, rank_ids, rank_ids_within
-
-
-def side_table(ratings: DataFrame, col: str) -> DataFrame:
-    """``(id, n, idx, n_ids)``: degree and dense index of every distinct value of ``col``, and their count."""
-    counts = ratings.groupBy(F.col(col).alias("id")).agg(F.count("*").alias("n"))
-    return rank_ids(counts, "id", with_total=True)
+from tessera.operators.prepare import position_within, rank_ids_within
 
 
 def blocked_sides(ratings: DataFrame, num_blocks: int) -> DataFrame:
@@ -39,16 +33,6 @@ def blocked_sides(ratings: DataFrame, num_blocks: int) -> DataFrame:
     return ranked.withColumn("blk", blk.cast("int"))
 
 
-def user_blocks(users: DataFrame, num_blocks: int) -> DataFrame:
-    return users.withColumn("blk", F.pmod(F.col("idx"), F.lit(num_blocks)).cast("int"))
-
-
-def item_blocks(items: DataFrame, num_blocks: int) -> DataFrame:
-    """Contiguous index ranges: ``blk = floor(idx·B / n_items)``."""
-    blk = F.expr(f"(idx * {int(num_blocks)}) div n_ids")
-    return items.withColumn("blk", blk.cast("int"))
-
-
 def block_columns(num_blocks: int):
     return F.pmod(F.col("col_block") - F.col("row_block"), F.lit(num_blocks)).cast("int").alias("stratum")
 
