@@ -236,7 +236,7 @@ def page_model(counts: dict[tuple[str, int], int]) -> PageModel:
         ("kind p", 1): 20, ("kind heading", 1): 5, ("kind head", 0): 50, ("length long", 1): 20, ("length short", 0): 20,
         ("links many", 0): 20, ("links few", 1): 20,
         ("under 0 ", 0): 90, ("under 0 ", 1): 10, ("under 1 ", 0): 1, ("under 1 ", 1): 99,
-        ("under 0 content", 0): 5, ("under 0 content", 1): 95, ("under 1 content", 0): 1, ("under 1 content", 1): 99,
+        ("under 0 content", 0): 1, ("under 0 content", 1): 999, ("under 1 content", 0): 1, ("under 1 content", 1): 99,
         ("under 0 surroundings", 0): 99, ("under 0 surroundings", 1): 1,
         ("under 1 surroundings", 0): 99, ("under 1 surroundings", 1): 1,
     }
