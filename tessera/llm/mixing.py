@@ -29,7 +29,8 @@ class Mixture(NamedTuple):
     """What :func:`fit` learned: the classifier's table and the gradient steps that lead to the rates.
 
     ``weights[domain][mark][level]`` is a log-likelihood, ``priors[domain]`` a log
-    share, and ``steps[i][domain]`` the scaled gradient of step ``i``.
+    share, ``steps[i][domain]`` the scaled gradient of step ``i`` and ``least`` the
+    lowest rate.
     """
 
     domains: list[str]
@@ -37,6 +38,7 @@ class Mixture(NamedTuple):
     priors: list[float]
     weights: list[list[list[float]]]
     steps: list[list[float]]
+    least: float
 
 
 def _text() -> Column:
@@ -72,13 +74,13 @@ def _posterior(levels: Column, domains: int, priors: list[float], weights: list[
     return F.transform(odds, lambda o: o / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
 
 
-def _rate(posterior: Column, steps: list[list[float]]) -> Column:
-    """Start at one reading and follow the gradient steps, never below zero."""
+def _rate(posterior: Column, steps: list[list[float]], least: float) -> Column:
+    """Start at one reading and follow the gradient steps, never below ``least``."""
     if not steps:
         return F.lit(1.0)
     path = F.array(*[F.array(*[F.lit(x) for x in step]) for step in steps])
     move = lambda step: F.aggregate(F.zip_with(step, posterior, lambda s, p: s * p), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(path, F.lit(1.0), lambda rate, step: F.greatest(rate - move(step), F.lit(0.0)))
+    return F.aggregate(path, F.lit(1.0), lambda rate, step: F.greatest(rate - move(step), F.lit(least)))
 
 
 def fit(
@@ -89,7 +91,8 @@ def fit(
 
     ``targets`` gives each domain's weight; labelled rows of other or null domains
     are left out. ``total_tokens`` is the size of the mixture. By default it is the
-    smallest at which no domain has to shrink, so every document is kept. Fitting
+    smallest at which no domain has to shrink, and every document is read at least
+    once. Fitting
     ends when all domains are within ``tolerance`` of their targets, or no step helps.
     """
     domains = sorted(k for k, weight in targets.items() if weight > 0)
@@ -109,8 +112,10 @@ def fit(
     members = members.select("tokens", _posterior(F.col("levels"), len(domains), priors, weights).alias("posterior"))
     members = stored(members.where("tokens > 0"), "members")
 
+    least = 1.0 if total_tokens is None else 0.0
+
     def totals(steps: list[list[float]]) -> list[float]:
-        read = F.col("tokens") * _rate(F.col("posterior"), steps)
+        read = F.col("tokens") * _rate(F.col("posterior"), steps, least)
         row = members.agg(*[F.sum(read * F.col("posterior")[k]) for k in range(len(domains))]).first()
         return [x or 0.0 for x in row]
 
@@ -127,7 +132,7 @@ def fit(
         # Dividing by a domain's mass bounds the curvature by one, so the full step always descends.
         steps.append([(a - b) / m if m else 0.0 for a, b, m in zip(now, goal, mass)])
         now = totals(steps)
-    return Mixture(domains, marks, priors, weights, steps)
+    return Mixture(domains, marks, priors, weights, steps, least)
 
 
 def with_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -141,7 +146,7 @@ def with_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
     found = found.withColumn("_domains", _posterior(F.col("_levels"), len(mixture.domains), mixture.priors, mixture.weights))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return (
-        found.withColumn("rate", _rate(F.col("_domains"), mixture.steps))
+        found.withColumn("rate", _rate(F.col("_domains"), mixture.steps, mixture.least))
         .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
         .withColumn("n_tokens", token_count())
         .withColumn("domains", F.map_from_arrays(F.array(*[F.lit(d) for d in mixture.domains]), F.col("_domains")))
