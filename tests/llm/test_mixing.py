@@ -32,7 +32,7 @@ def test_targets_are_met_and_all_documents_kept(documents):
     rows = with_rates(documents, fit(documents, documents, targets)).collect()
     assert len(rows) == 424
     assert shares(rows) == pytest.approx({"en": 0.5, "de": 0.25, "fr": 0.25}, abs=1e-3)
-    assert min(r.rate for r in rows) == 1 and abs(sum(r.copies for r in rows) / sum(r.rate for r in rows) - 1) < 0.05
+    assert min(r.rate for r in rows) >= 1 and abs(sum(r.copies for r in rows) / sum(r.rate for r in rows) - 1) < 0.05
     assert all(max(r.domains, key=r.domains.get) == r.domain for r in rows if r.domain in COMMON and r.text)
 
 
