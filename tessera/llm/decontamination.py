@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import FOLDED, words_of
+from tessera.llm.words import FOLDED, in_parts, words_of
 from tessera.session import ship_package
 
 INDEX_SCHEMA = (
@@ -41,7 +41,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
 
 def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches, 1):
         words = words_of(batch.column(1), FOLDED)
         order = np.argsort(words.hashes, kind="stable")
         ordered = words.hashes[order]

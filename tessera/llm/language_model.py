@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import PACKETS, answer, ask, in_blocks, packed, unpacked
+from tessera.llm.blocks import PACKETS, answer, ask, grown, in_blocks, packed, unpacked
 from tessera.llm.groups import stored
 from tessera.llm.words import Words, runs_of, words_of
 from tessera.session import ship_package
@@ -44,13 +44,11 @@ def _counts(words: Words, order: int, answers: pa.Table | None) -> list[np.ndarr
     return found
 
 
-def _add_up(keys: list[np.ndarray], packets: pa.Table) -> list[bytes]:
+def _add_up(keys: np.ndarray, asker: np.ndarray, packets: pa.Table) -> np.ndarray:
     """The sum over all blocks of the times that each key occurs."""
-    _, back = np.unique(np.concatenate(keys), return_inverse=True)
-    times = np.concatenate([np.frombuffer(x, np.uint32) for x in packets["extra"].to_pylist()])
-    totals = np.bincount(back, weights=times).astype(np.int64)[back]
-    ends = np.cumsum([len(k) for k in keys])
-    return [totals[e - len(k) : e].tobytes() for e, k in zip(ends, keys)]
+    _, back = np.unique(keys, return_inverse=True)
+    times = np.concatenate([grown(x, np.uint32) for x in packets["extra"].to_pylist()])
+    return np.bincount(back, weights=times).astype(np.int64)[back]
 
 
 def backoff_scores(documents: DataFrame, order: int = 3, block_bytes: int = 16 << 20) -> DataFrame:
@@ -69,7 +67,7 @@ def backoff_scores(documents: DataFrame, order: int = 3, block_bytes: int = 16 <
             words = words_of(docs["text"])
             shorter = _counts(words, turn - 1, answers)[-1] if turn > 1 else None
             _, distinct, _, times = _ngrams(words, turn, shorter)
-            return packed(docs["block"][0].as_py(), turn, buckets, distinct, np.uint64, times.astype(np.uint32))
+            return packed(docs["block"][0].as_py(), turn, buckets, distinct, 6, times.astype(np.uint32))
 
         return run
 
@@ -94,7 +92,7 @@ def backoff_scores(documents: DataFrame, order: int = 3, block_bytes: int = 16 <
 
     answers = None
     for turn in range(1, order + 1):
-        new = answer(ask(blocked, answers, question(turn), PACKETS), _add_up, np.uint64)
+        new = answer(ask(blocked, answers, question(turn), PACKETS), _add_up, 6)
         answers = new if answers is None else answers.unionByName(new)
     scored = stored(ask(blocked, answers, score, "doc_id bigint, n_words bigint, partial double, unigrams bigint"), "scores")
     total = scored.agg(F.sum("n_words")).first()[0] or 1

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import components, in_tiles, local_roots, stored
-from tessera.llm.words import mixed, shingles_of, words_of
+from tessera.llm.words import in_parts, mixed, shingles_of, words_of
 from tessera.session import ship_package
 
 _SLICE = 1 << 15
@@ -60,7 +60,7 @@ def text_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _signatures(n: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1):
             shingles, bounds = shingles_of(words_of(batch.column(1)), n)
             values = minhashes(shingles, bounds, bands * rows).astype(np.uint64)
             hashes = np.zeros((batch.num_rows, bands), np.uint64)
@@ -80,7 +80,7 @@ def _sets(n: int):
     """Rows (text_key, wanted, shingles): the sorted distinct shingles of each text as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 0):
             shingles, bounds = shingles_of(words_of(batch.column(0)), n)
             sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(

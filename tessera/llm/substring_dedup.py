@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.blocks import PACKETS, answer, ask, in_blocks, packed, unpacked
+from tessera.llm.blocks import PACKETS, answer, ask, grown, in_blocks, packed, unpacked
 from tessera.llm.words import Words, mixed, runs_of, words_of
 from tessera.session import ship_package
 
@@ -76,26 +76,19 @@ def _windows(documents: pa.Table, answers: pa.Table, size: int):
     return words, places, distinct, first, way
 
 
-def _shared_by_blocks(keys: list[np.ndarray], _: pa.Table) -> list[bytes]:
-    """Flags: does another block hold this key too?"""
-    _, back, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    return _flags(times[back] > 1, keys)
-
-
-def _occurs_earlier(keys: list[np.ndarray], packets: pa.Table) -> list[bytes]:
-    """Flags: does this key occur in a document that comes before the asker's?"""
-    ids = np.concatenate([np.frombuffer(x, np.int64) for x in packets["extra"].to_pylist()])
-    block = np.repeat(packets["block"].to_numpy(), [len(k) for k in keys])
-    every = np.concatenate(keys)
-    order = np.lexsort([block, ids, every])
-    later = np.zeros(len(every), bool)
-    later[order[1:]] = every[order[1:]] == every[order[:-1]]
-    return _flags(later, keys)
+def _shared_by_blocks(keys: np.ndarray, asker: np.ndarray, packets: pa.Table) -> np.ndarray:
+    """Does another block hold this key too?"""
+    _, back, times = np.unique(keys, return_inverse=True, return_counts=True)
+    return (times[back] > 1).astype(np.uint8)
 
 
-def _flags(flags: np.ndarray, keys: list[np.ndarray]) -> list[bytes]:
-    ends = np.cumsum([len(k) for k in keys])
-    return [flags[e - len(k) : e].astype(np.uint8).tobytes() for e, k in zip(ends, keys)]
+def _occurs_earlier(keys: np.ndarray, asker: np.ndarray, packets: pa.Table) -> np.ndarray:
+    """Does this key occur in a document that comes before the asker's?"""
+    ids = np.concatenate([grown(x, np.int64) for x in packets["extra"].to_pylist()])
+    order = np.lexsort([packets["block"].to_numpy()[asker], ids, keys])
+    later = np.zeros(len(keys), np.uint8)
+    later[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+    return later
 
 
 def remove_repeats(documents: DataFrame, window: int = 20, block_bytes: int = 16 << 20) -> DataFrame:
@@ -117,14 +110,14 @@ def remove_repeats(documents: DataFrame, window: int = 20, block_bytes: int = 16
 
     def ask_stretches(docs: pa.Table, _: pa.Table | None) -> pa.Table:
         keys = np.unique(stretches(words_of(_ordered(docs)["text"]))[0])
-        return packed(docs["block"][0].as_py(), 1, buckets, keys, np.uint32)
+        return packed(docs["block"][0].as_py(), 1, buckets, keys, 4)
 
     def ask_windows(docs: pa.Table, answers: pa.Table) -> pa.Table:
         docs = _distinct(_ordered(docs))
         words, places, distinct, first, _ = _windows(docs, answers, window)
         ids = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         owner = ids[np.searchsorted(words.bounds, places[first], side="right") - 1]
-        return packed(docs["block"][0].as_py(), 2, buckets, distinct, np.uint64, owner)
+        return packed(docs["block"][0].as_py(), 2, buckets, distinct, 8, owner)
 
     def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
         every = _ordered(docs)
@@ -147,8 +140,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, block_bytes: int = 16
         )
         return result.take(pa.array(_same_as(every)))
 
-    shared = answer(ask(blocked, None, ask_stretches, PACKETS), _shared_by_blocks, np.uint32)
-    earlier = answer(ask(blocked, shared, ask_windows, PACKETS), _occurs_earlier, np.uint64)
+    shared = answer(ask(blocked, None, ask_stretches, PACKETS), _shared_by_blocks, 4)
+    earlier = answer(ask(blocked, shared, ask_windows, PACKETS), _occurs_earlier, 8)
     return ask(blocked, shared.unionByName(earlier), remove, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 

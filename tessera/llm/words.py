@@ -7,6 +7,7 @@ cut: the buffer is hashed in slices that end between words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +75,17 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: int, part_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts whose texts in ``column`` hold about ``part_bytes``, to bound a task's memory."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column(column))
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + part_bytes, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def words_of(texts: pa.Array | pa.ChunkedArray, codes: bytes = SPACED) -> Words:
     """All words of ``texts``, split where ``codes`` is 0."""
     data, offsets = text_buffer(texts)
