@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = r"AKIA[A-Z0-9]+"
-HEX = r"[0-9a-f]+"
+# Runs are matched whole, so asking for their least length here finds the same ones as filtering by it later.
+ACCESS = r"AKIA[A-Z0-9]{14,}"
+HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
@@ -132,7 +133,7 @@ def with_secrets(documents: DataFrame, false_share: float = 0.01, name: str = "s
     limits = discovery_limits(documents, false_share)
     text = F.coalesce("text", F.lit(""))
     known = F.concat(
-        _located(text, ASSIGN, 0, group=2, at_least=12), _located(text, ACCESS, 1, at_least=18), _located(text, HEX, 2, at_least=16)
+        _located(text, ASSIGN, 0, group=2, at_least=12), _located(text, ACCESS, 1), _located(text, HEX, 2)
     )
     found = documents.withColumn(name, known)
     if limits:
