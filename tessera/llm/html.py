@@ -225,8 +225,9 @@ def fit(pages: DataFrame, training_pages: int = 1_000) -> PageModel:
     from a weak prior, so the model also works when no page is labelled.
     """
     ship_package(pages.sparkSession)
-    sample = pages.select("html", "page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages).select("html")
-    rows = sample.repartition(8).mapInArrow(_counted, "category string, label int, n bigint").groupBy("category", "label").agg(F.sum("n").alias("n"))
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages)
+    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
+    rows = sample.mapInArrow(_counted, "category string, label int, n bigint").groupBy("category", "label").agg(F.sum("n").alias("n"))
     return page_model({(r.category, r.label): r.n for r in rows.collect()})  # one row per category and label
 
 

@@ -205,12 +205,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows: texts with a quality label, without those held out and ids whose labels disagree."""
+def labelled_documents(documents: DataFrame, labels: DataFrame, rows: int = QualityParams().training_rows) -> DataFrame:
+    """Training rows: texts with a quality label, without those held out and ids whose labels disagree.
+
+    At most ``rows`` labels are taken, by hashed id, before any text is read.
+    """
     agreed = (
         labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("_other"))
         .where("label = _other")
     )
-    return documents.select("doc_id", "text").join(agreed.drop("_other"), "doc_id")
+    chosen = agreed.drop("_other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
