@@ -22,6 +22,17 @@ def dot(w, h) -> Column:
     return F.aggregate(F.zip_with(_col(w), _col(h), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def predicted(w, h) -> Column:
+    """``w·h``, or 0 where a vector is absent; vectors of unequal length are an error."""
+    w, h = _col(w), _col(h)
+    unequal = F.raise_error(F.concat(F.lit("factor vectors have unequal lengths "), F.size(w), F.lit(" and "), F.size(h)))
+    return (
+        F.when(w.isNull() | h.isNull(), F.lit(0.0))
+        .when(F.size(w) != F.size(h), unequal.cast("double"))
+        .otherwise(F.coalesce(dot(w, h), F.lit(0.0)))
+    )
+
+
 def squared_norm(v) -> Column:
     return F.aggregate(_col(v), F.lit(0.0), lambda acc, x: acc + x * x)
 

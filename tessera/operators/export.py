@@ -5,9 +5,8 @@ factor holding every item id ``1..max``; ids without a vector get zeros and ids
 below 1 are not written. Numbers are written in Spark's round-trip decimal form,
 so parsing a line back gives exactly the stored doubles.
 
-The dense layout grows with the largest id, not with the number of vectors,
-so every writer checks the size first (``max_values``). Long ``H`` lines are
-assembled in two levels: contiguous id segments are joined in parallel, and a
+The dense layout grows with the largest id, not with the number of vectors. Long
+``H`` lines are assembled in two levels: contiguous id segments are joined in parallel, and a
 factor's line only concatenates its ordered segments.
 """
 
@@ -19,11 +18,6 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import vector_to_text
 
 SEGMENT = 65536
-DEFAULT_MAX_VALUES = 500_000_000
-
-
-class DenseTooLarge(ValueError):
-    """The dense form of a model would exceed the configured number of values."""
 
 
 def _largest_id(factors: DataFrame) -> int:
@@ -31,12 +25,10 @@ def _largest_id(factors: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
-def fill_id_gaps(factors: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+def fill_id_gaps(factors: DataFrame, rank: int) -> DataFrame:
     """``(id, features)`` for every id in ``1..max(id)``; missing ids get the zero vector."""
     spark = factors.sparkSession
     largest = _largest_id(factors)
-    if largest * rank > max_values:
-        raise DenseTooLarge(f"dense form needs {largest * rank} values, limit {max_values}")
     ids = spark.range(1, largest + 1)
     present = factors.where(F.col("id") >= 1).select("id", F.col("features").alias("_f"))
     return ids.join(present, "id", "left").select(
@@ -44,10 +36,10 @@ def fill_id_gaps(factors: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VA
     )
 
 
-def fill_model_gaps(model: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+def fill_model_gaps(model: DataFrame, rank: int) -> DataFrame:
     """Both sides of a ``(side, id, features)`` model padded to ``1..max id`` of the side."""
-    u = fill_id_gaps(model.where(F.col("side") == "u").select("id", "features"), rank, max_values)
-    i = fill_id_gaps(model.where(F.col("side") == "i").select("id", "features"), rank, max_values)
+    u = fill_id_gaps(model.where(F.col("side") == "u").select("id", "features"), rank)
+    i = fill_id_gaps(model.where(F.col("side") == "i").select("id", "features"), rank)
     return u.select(F.lit("u").alias("side"), "id", "features").unionByName(
         i.select(F.lit("i").alias("side"), "id", "features")
     )
@@ -63,9 +55,9 @@ def _segments(padded: DataFrame) -> DataFrame:
     )
 
 
-def transpose_factors(item_factors: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+def transpose_factors(item_factors: DataFrame, rank: int) -> DataFrame:
     """``(factor_no, values)``: element ``c`` of ``values`` is factor ``factor_no`` of item ``c`` (zeros padded)."""
-    segs = _segments(fill_id_gaps(item_factors, rank, max_values))
+    segs = _segments(fill_id_gaps(item_factors, rank))
     return segs.groupBy("factor_no").agg(
         F.flatten(
             F.transform(F.array_sort(F.collect_list(F.struct("seg", "values"))), lambda x: x["values"])
@@ -73,15 +65,15 @@ def transpose_factors(item_factors: DataFrame, rank: int, max_values: int = DEFA
     )
 
 
-def user_matrix_lines(user_factors: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+def user_matrix_lines(user_factors: DataFrame, rank: int) -> DataFrame:
     """``(line_no, line)``: line ``r`` holds user ``r``'s values, comma-separated."""
-    padded = fill_id_gaps(user_factors, rank, max_values)
+    padded = fill_id_gaps(user_factors, rank)
     return padded.select(F.col("id").alias("line_no"), vector_to_text("features").alias("line"))
 
 
-def item_matrix_lines(item_factors: DataFrame, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+def item_matrix_lines(item_factors: DataFrame, rank: int) -> DataFrame:
     """``(line_no, line)``: line ``f`` holds factor ``f`` of items ``1..max``, comma-separated."""
-    segs = _segments(fill_id_gaps(item_factors, rank, max_values)).select(
+    segs = _segments(fill_id_gaps(item_factors, rank)).select(
         "factor_no", "seg", vector_to_text("values").alias("text")
     )
     lines = segs.groupBy("factor_no").agg(
@@ -99,17 +91,17 @@ def write_lines(lines: DataFrame, path: str) -> None:
     ).text(path)
 
 
-def write_user_matrix(user_factors: DataFrame, path: str, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> None:
-    write_lines(user_matrix_lines(user_factors, rank, max_values), path)
+def write_user_matrix(user_factors: DataFrame, path: str, rank: int) -> None:
+    write_lines(user_matrix_lines(user_factors, rank), path)
 
 
-def write_item_matrix(item_factors: DataFrame, path: str, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> None:
-    write_lines(item_matrix_lines(item_factors, rank, max_values), path)
+def write_item_matrix(item_factors: DataFrame, path: str, rank: int) -> None:
+    write_lines(item_matrix_lines(item_factors, rank), path)
 
 
-def write_model(model: DataFrame, w_path: str, h_path: str, rank: int, max_values: int = DEFAULT_MAX_VALUES) -> None:
+def write_model(model: DataFrame, w_path: str, h_path: str, rank: int) -> None:
     """Write a ``(side, id, features)`` model as the dense ``W`` and ``H`` text matrices."""
     if w_path == h_path:
         raise ValueError("the W and H paths must differ")
-    write_user_matrix(model.where(F.col("side") == "u").select("id", "features"), w_path, rank, max_values)
-    write_item_matrix(model.where(F.col("side") == "i").select("id", "features"), h_path, rank, max_values)
+    write_user_matrix(model.where(F.col("side") == "u").select("id", "features"), w_path, rank)
+    write_item_matrix(model.where(F.col("side") == "i").select("id", "features"), h_path, rank)

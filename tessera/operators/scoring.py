@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot
+from tessera.functions.vectors import dot, predicted
 
 
 def user_vectors(model: DataFrame, name: str = "w") -> DataFrame:
@@ -40,7 +40,7 @@ def scored(ratings: DataFrame, model: DataFrame) -> DataFrame:
     joined = ratings.join(user_vectors(model), "user_id", "left").join(item_vectors(model), "item_id", "left")
     return joined.select(
         *ratings.columns,
-        F.coalesce(dot("w", "h"), F.lit(0.0)).alias("p"),
+        predicted("w", "h").alias("p"),
         F.col("w").isNotNull().alias("has_user"),
         F.col("h").isNotNull().alias("has_item"),
     )
@@ -67,8 +67,8 @@ def reconstruction_error_pair(ratings: DataFrame, before: DataFrame, after: Data
         F.col("id").alias("item_id"), F.col("features").alias("h0"), F.col("after").alias("h1")
     )
     joined = ratings.join(w, "user_id", "left").join(h, "item_id", "left")
-    p0 = F.coalesce(dot("w0", "h0"), F.lit(0.0))
-    p1 = F.coalesce(dot("w1", "h1"), F.lit(0.0))
+    p0 = predicted("w0", "h0")
+    p1 = predicted("w1", "h1")
     r = F.col("rating")
     return joined.agg(
         F.count("*").alias("n"),

@@ -33,7 +33,7 @@ def approx_similar(
     """``(row_id, col_id, score, rank)``: about the ``k`` most cosine-similar other items of every item."""
     units = unit_vectors(items).cache()
     n = units.count()
-    clusters = n_clusters or max(1, min(256, round(math.sqrt(n) / 2)))
+    clusters = n_clusters or max(1, round(math.sqrt(n) / 2))
     probes = min(n_probe, clusters)
     model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="v").fit(
         units.select(array_to_vector("features").alias("v"))

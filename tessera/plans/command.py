@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tessera.operators.training import TrainingParams
 from tessera.plans.command_jobs import train_files
+from tessera.session import ensure_checkpoint_dir
 
 
 def main(argv: list[str]) -> int:
@@ -18,6 +19,7 @@ def main(argv: list[str]) -> int:
     beta, lam = float(argv[3]), float(argv[4])
     input_path, w_path, h_path = argv[5], argv[6], argv[7]
     spark = SparkSession.builder.appName("tessera-train").getOrCreate()
+    ensure_checkpoint_dir(spark)
     params = TrainingParams(rank=k, num_blocks=workers, epochs=epochs, beta=beta, lam=lam)
     outcome = train_files(spark, input_path, w_path, h_path, params)
     for row in outcome.result.history().orderBy("epoch").collect():

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot
+from tessera.functions.vectors import predicted
 from tessera.operators.export import write_model
 from tessera.operators.training import FitResult, TrainingDiverged, TrainingParams, fit
 from tessera.plans.file_jobs import all_rating_lines, item_file_lines, triple_lines
@@ -136,7 +136,7 @@ def score_written_model(ratings: DataFrame, w_path: str, h_path: str) -> DataFra
     w = read_user_matrix(spark, w_path).select(F.col("id").alias("user_id"), F.col("features").alias("w"))
     h = read_item_matrix(spark, h_path).select(F.col("id").alias("item_id"), F.col("features").alias("h"))
     joined = ratings.join(w, "user_id", "left").join(h, "item_id", "left")
-    p = F.coalesce(dot("w", "h"), F.lit(0.0))
+    p = predicted("w", "h")
     return joined.agg(F.count("*").alias("n"), F.avg((F.col("rating") - p) * (F.col("rating") - p)).alias("mse"))
 
 

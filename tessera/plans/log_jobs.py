@@ -175,7 +175,7 @@ def rating_gradients(spark: SparkSession, data_dir: str, lam: float = 0.1) -> Da
     return gradients_of(r, start, lam).select("event_id", "grad_w", "grad_h")
 
 
-def approx_matrix_shape(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_matrix_shape(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimates of distinct users and items, with exact count and largest ids."""
     r = clean_ratings(spark, data_dir)
     return r.agg(

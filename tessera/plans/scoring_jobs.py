@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot
+from tessera.functions.vectors import predicted
 from tessera.operators import products, scoring
 from tessera.plans.inputs import clean_ratings, current_vectors
 from tessera.session import load_table
@@ -104,7 +104,7 @@ def score_dense_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("item_id"), F.col("features").alias("h")
     )
     joined = ratings.join(w, "user_id", "left").join(h, "item_id", "left")
-    p = F.coalesce(dot("w", "h"), F.lit(0.0))
+    p = predicted("w", "h")
     finite = ~F.isnan(p) & (F.abs(p) < F.lit(float("inf")))
     err = (F.col("rating") - p) * (F.col("rating") - p)
     return joined.agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot
+from tessera.functions.vectors import predicted
 from tessera.operators.export import write_model
 from tessera.operators.training import TrainingParams
 from tessera.operators.training_grid import fit_grid
@@ -44,7 +44,7 @@ def _scored(ratings: DataFrame, factors: DataFrame) -> DataFrame:
     w = factors.where(F.col("side") == "u").select("run_id", F.col("id").alias("user_id"), F.col("features").alias("w"))
     h = factors.where(F.col("side") == "i").select("run_id", F.col("id").alias("item_id"), F.col("features").alias("h"))
     joined = ratings.join(w, ["run_id", "user_id"], "left").join(h, ["run_id", "item_id"], "left")
-    p = F.coalesce(dot("w", "h"), F.lit(0.0))
+    p = predicted("w", "h")
     return joined.withColumn("_se", (F.col("rating") - p) * (F.col("rating") - p))
 
 
@@ -94,7 +94,8 @@ def run_config_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines = all_rating_lines(spark, data_dir).withColumn("target", F.explode(_input_prefixes("file")))
     # ``wanted`` holds one row per request.
     matched = lines.join(F.broadcast(wanted), "target").select("run_id", "file", "line_no", "line")
-    parsed = parse_rating_lines(matched.withColumnRenamed("file", "file"), "file", "line").alias("p")
+    # Several requests may read a file; its lines are parsed once.
+    parsed = parse_rating_lines(matched.select("file", "line_no", "line").distinct(), "file", "line").alias("p")
     ratings = parsed.join(matched.select("run_id", "file", "line_no"), ["file", "line_no"]).select(
         "run_id", "user_id", "item_id", "rating"
     )

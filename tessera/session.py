@@ -8,6 +8,7 @@ outlives any single executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point DataFrame.checkpoint() at the configured shared folder if it is not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise ValueError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(root)
+    """Give the session a checkpoint folder if it has none.
+
+    That is the folder in ``spark.checkpoint.dir``. Where the setting is missing, a
+    local session gets a new temporary folder and a cluster a folder on its default
+    file system, which has to be a shared one.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is not None:
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="run-")
+    elif not root:
+        root = context._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(context._jsc.hadoopConfiguration()).toString()
+        if root.startswith("file:"):
+            raise ValueError("spark.checkpoint.dir is not set and the default file system is local to each machine")
+        root = f"{root.rstrip('/')}/tmp/tessera-checkpoints"
+    context.setCheckpointDir(root)
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
@@ -64,7 +77,6 @@ def ship_package(spark: SparkSession) -> None:
     standard way to distribute Python code with a job.
     """
     import os
-    import tempfile
     import zipfile
 
     import tessera
