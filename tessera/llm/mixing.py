@@ -13,6 +13,7 @@ Everything is a DataFrame expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,17 +62,26 @@ def mark_levels(marks: tuple[str, ...]) -> Column:
     return F.array(*[level(mark) for mark in marks])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _posterior(levels: Column, domains: int, priors: list[float], weights: list[list[list[float]]]) -> Column:
     """Probability of each domain given the mark levels."""
-    scores = []
-    for k in range(domains):
-        score = F.lit(priors[k])
-        for j, row in enumerate(weights[k]):
-            score = score + F.element_at(F.array(*[F.lit(x) for x in row]), levels[j] + 1)
-        scores.append(score)
-    scores = F.array(*scores)
-    odds = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    return F.transform(odds, lambda o: o / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+
+    def scores(known: Column) -> Column:
+        tables = [[F.element_at(F.array(*[F.lit(x) for x in row]), known[j] + 1) for j, row in enumerate(weights[k])] for k in range(domains)]
+        return F.array(*[sum(table, F.lit(priors[k])) for k, table in enumerate(tables)])
+
+    def shares(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+        return _once(total, lambda whole: F.transform(odds, lambda o: o / whole))
+
+    def odds(score: Column) -> Column:
+        return _once(F.array_max(score), lambda top: F.transform(score, lambda s: F.exp(s - top)))
+
+    return _once(levels, lambda known: _once(scores(known), lambda score: _once(odds(score), shares)))
 
 
 def _rate(posterior: Column, steps: list[list[float]], least: float) -> Column:
