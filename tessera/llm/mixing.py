@@ -4,8 +4,11 @@ A document belongs to every domain to some degree. A classifier, which is a tabl
 of counts over labelled documents, turns how often telling marks occur in the
 text into domain probabilities. Projected gradient steps then fit a nonnegative
 rate per document, how often it is to be read, so that the expected tokens of
-each domain meet its target in the least-squares sense. A step needs one sum per
-domain over all documents, so no document, source or domain is ever gathered.
+each domain meet its target in the least-squares sense. The gradient of a rate is
+one number per domain times the document's probabilities, so the steps add up to
+one number per domain, and each needs only sums over all documents and pairs of
+domains. No document, source or domain is ever gathered. Steps are scaled by the
+curvature of the rates above their bound, which makes a handful of them enough.
 
 Everything is a DataFrame expression.
 """
@@ -16,6 +19,7 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +28,23 @@ from tessera.llm.groups import stored
 #: Function words, letters and signs whose frequency tells languages and registers apart.
 MARKS = (" the ", " and ", " der ", " und ", " les ", " et ", " que ", " los ", "th", "sch", "eau", "ción", "ü", "é", "!!", "|")
 _LEVELS = 10
+#: Weight of staying near one reading, against meeting the targets; it settles which of many equal fits is taken.
+_RIDGE = 1e-5
 
 
 class Mixture(NamedTuple):
-    """What :func:`fit` learned: the classifier's table and the gradient steps that lead to the rates.
+    """What :func:`fit` learned: the classifier's table and the sum of the gradient steps.
 
     ``weights[domain][mark][level]`` is a log-likelihood, ``priors[domain]`` a log
-    share, ``steps[i][domain]`` the scaled gradient of step ``i`` and ``least`` the
-    lowest rate.
+    share, ``pull[domain]`` what the domain adds to the rate of its documents and
+    ``least`` the lowest rate.
     """
 
     domains: list[str]
     marks: tuple[str, ...]
     priors: list[float]
     weights: list[list[list[float]]]
-    steps: list[list[float]]
+    pull: list[float]
     least: float
 
 
@@ -52,11 +58,11 @@ def token_count() -> Column:
 
 
 def mark_levels(marks: tuple[str, ...]) -> Column:
-    """For each mark its occurrences per 1,000 characters on a logarithmic scale of ten levels."""
-    size = F.length(_text())
+    """For each mark its occurrences per 1,000 bytes on a logarithmic scale of ten levels."""
+    size = F.octet_length(_text())
 
     def level(mark: str) -> Column:
-        count = (size - F.length(F.replace(_text(), F.lit(mark), F.lit("")))) / len(mark)
+        count = (size - F.octet_length(F.replace(_text(), F.lit(mark), F.lit("")))) / len(mark.encode())
         return F.least(F.ceil(F.log2(1 + 1000 * count / F.greatest(size, F.lit(1)))), F.lit(_LEVELS - 1)).cast("int")
 
     return F.array(*[level(mark) for mark in marks])
@@ -84,13 +90,14 @@ def _posterior(levels: Column, domains: int, priors: list[float], weights: list[
     return _once(levels, lambda known: _once(scores(known), lambda score: _once(odds(score), shares)))
 
 
-def _rate(posterior: Column, steps: list[list[float]], least: float) -> Column:
-    """Start at one reading and follow the gradient steps, never below ``least``."""
-    if not steps:
-        return F.lit(1.0)
-    path = F.array(*[F.array(*[F.lit(x) for x in step]) for step in steps])
-    move = lambda step: F.aggregate(F.zip_with(step, posterior, lambda s, p: s * p), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(path, F.lit(1.0), lambda rate, step: F.greatest(rate - move(step), F.lit(least)))
+def _change(posterior: Column, pull: list[float]) -> Column:
+    """What all gradient steps together add to a document's one reading."""
+    return sum((F.lit(x) * posterior[k] for k, x in enumerate(pull)), F.lit(0.0))
+
+
+def _rate(posterior: Column, pull: list[float], least: float) -> Column:
+    """One reading changed by the gradient steps and projected to ``least`` or more."""
+    return F.greatest(1 + _change(posterior, pull), F.lit(least))
 
 
 def fit(
@@ -102,8 +109,8 @@ def fit(
     ``targets`` gives each domain's weight; labelled rows of other or null domains
     are left out. ``total_tokens`` is the size of the mixture. By default it is the
     smallest at which no domain has to shrink, and every document is read at least
-    once. Fitting
-    ends when all domains are within ``tolerance`` of their targets, or no step helps.
+    once. Fitting ends when the gradient is within ``tolerance`` of zero, relative to
+    the targets; a target that no rates can meet is then met as nearly as possible.
     """
     domains = sorted(k for k, weight in targets.items() if weight > 0)
     if not domains:
@@ -124,25 +131,34 @@ def fit(
 
     least = 1.0 if total_tokens is None else 0.0
 
-    def totals(steps: list[list[float]]) -> list[float]:
-        read = F.col("tokens") * _rate(F.col("posterior"), steps, least)
-        row = members.agg(*[F.sum(read * F.col("posterior")[k]) for k in range(len(domains))]).first()
-        return [x or 0.0 for x in row]
-
-    now = mass = totals([])
-    share = [targets[d] / sum(targets[d] for d in domains) for d in domains]
-    if total_tokens is None:
-        total_tokens = max(m / s for m, s in zip(mass, share))
-    goal, steps, best = [s * total_tokens for s in share], [], math.inf
-    while len(steps) < max_steps:
-        gap = max(abs(a - b) / b if b else 0.0 for a, b in zip(now, goal))
-        if gap <= tolerance or gap >= best * 0.999:
+    ks = range(len(domains))
+
+    def read(pull: list[float]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they change with ``pull``."""
+        p, free = F.col("posterior"), F.when(_change(F.col("posterior"), pull) >= least - 1, F.col("tokens")).otherwise(0)
+        tokens = F.col("tokens") * _rate(p, pull, least)
+        row = members.agg(*[F.sum(tokens * p[k]) for k in ks], *[F.sum(free * p[j] * p[k]) for j in ks for k in ks]).first()
+        sums = np.array([x or 0.0 for x in row])
+        return sums[: len(domains)], sums[len(domains) :].reshape(len(domains), -1)
+
+    pull, length = np.zeros(len(domains)), 1.0
+    now, change = read(pull.tolist())
+    mass = np.maximum(now, 1e-9)
+    share = np.array([targets[d] for d in domains]) / sum(targets[d] for d in domains)
+    goal = share * (max(mass / share) if total_tokens is None else total_tokens)
+    gradient = now - goal
+    for _ in range(max_steps):
+        if np.abs(gradient / goal).max() <= tolerance:
             break
-        best = gap
-        # Dividing by a domain's mass bounds the curvature by one, so the full step always descends.
-        steps.append([(a - b) / m if m else 0.0 for a, b, m in zip(now, goal, mass)])
-        now = totals(steps)
-    return Mixture(domains, marks, priors, weights, steps, least)
+        step = np.linalg.solve(change + _RIDGE * np.diag(mass), -gradient)
+        tried = pull + length * step
+        now, changed = read(tried.tolist())
+        ahead = now - goal + _RIDGE * mass * tried
+        if np.linalg.norm(ahead / goal) < np.linalg.norm(gradient / goal):
+            pull, gradient, change, length = tried, ahead, changed, 1.0
+        else:
+            length /= 2
+    return Mixture(domains, marks, priors, weights, pull.tolist(), least)
 
 
 def with_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -156,7 +172,7 @@ def with_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
     found = found.withColumn("_domains", _posterior(F.col("_levels"), len(mixture.domains), mixture.priors, mixture.weights))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return (
-        found.withColumn("rate", _rate(F.col("_domains"), mixture.steps, mixture.least))
+        found.withColumn("rate", _rate(F.col("_domains"), mixture.pull, mixture.least))
         .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
         .withColumn("n_tokens", token_count())
         .withColumn("domains", F.map_from_arrays(F.array(*[F.lit(d) for d in mixture.domains]), F.col("_domains")))
