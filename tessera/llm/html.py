@@ -26,16 +26,24 @@ from tessera.session import ship_package
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|textarea|title|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"  # raw text, ends nowhere else
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>",
     re.I | re.S,
 )
+_SKIPPED = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
+    r"|<(/?)(noscript|template|svg|select|button)(?=[\s/>])[^>]*+>",
+    re.I | re.S,
+)
 _NAME = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++)", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements that do not start a new block of text.
 INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+# Elements whose content is no text of the page.
+SKIPPED = frozenset("noscript template svg select button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag also ends an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -75,10 +83,33 @@ def _named(tag: str, attributes: str, inside_content: bool) -> str:
     return "content" if words & CONTENT_NAMES else ""
 
 
+def _skipped(html: str) -> dict[int, int]:
+    """Where each of the ``SKIPPED`` elements starts and ends; those without an end tag are left out."""
+    spans, open_, depth = {}, [], Counter()
+    for token in _SKIPPED.finditer(html):
+        end, tag = token.group(2, 3)
+        if not tag:
+            continue
+        tag = tag.lower()
+        if tag == "svg" and token.group().endswith("/>"):
+            spans[token.start()] = token.end()
+        elif not end:
+            open_.append((tag, token.start()))
+            depth[tag] += 1
+        elif depth[tag]:
+            other = None
+            while other != tag:
+                other, start = open_.pop()
+                depth[other] -= 1
+            spans[start] = token.end()
+    return spans
+
+
 def parse(html: str) -> Page:
     """The elements and text of ``html``; unclosed, crossed and cut-off tags are tolerated."""
     elements, open_, pieces, linked = [Element(-1, "html", "")], [0], [], [0]
     at, links, content = 0, 0, 0
+    skipped = _skipped(html)
 
     def text(piece: str) -> None:
         if piece:
@@ -96,13 +127,16 @@ def parse(html: str) -> Page:
             if elements[open_[depth]].tag in scopes:
                 return
 
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, at):
         text(html[at : token.start()])
-        at = token.end()
+        at = skipped.get(token.start(), token.end())
         end, tag, attributes = token.group(2, 3, 4)
-        if not tag:
+        if not tag or token.start() in skipped:
             continue
         tag = tag.lower()
+        if tag in SKIPPED:  # never closed or never opened: the text around it belongs to the page
+            pieces.append((-1, " "))
+            continue
         if tag == "br":
             text(" ")
         if tag == "a":

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.llm.html import extract_text, fit
+from tessera.llm.html import extract_text, fit, page_model
 
 LONG = "The committee met on Tuesday and agreed on a plan that every member could support, after a long debate about costs. " * 2
 
@@ -54,3 +54,24 @@ def test_odd_pages(texts):
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert extract_text(none, fit(none)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("part", "kept"),
+    [
+        ("<svg-icon name='x'></svg-icon>", ""), ("<title-bar>Bar</title-bar>", "Bar "), ("<button-group>", ""), ("<style-guide/>", ""),
+        ("<svg/>", ""), ('<svg class="i" />', ""), ("<svg><title/><svg/><path d='z'/></svg>", ""), ("<svg><svg>a</svg>b</svg>", ""),
+        ("<button class='share'>Send", "Send "), ("<select><option>One", "One "), ("<svg>", ""), ("<template>", ""), ("<noscript>", ""),
+        ("<button>Send<button>Buy</button>", "Send "), ("<button>Send</button>", ""), ("<select><option>One</select>", ""),
+        ("<template><b>x</b></template>", ""), ("<noscript>No script</noscript>", ""), ("</button>", ""),
+        ("<script>'<svg>'</script>", ""), ("<textarea>a</textarea-x>b</textarea >", ""),
+    ],
+)
+def test_skipped_elements_end_where_they_close(part, kept):
+    html = f"<article><p>{LONG}</p>{part} <p>{LONG}</p></article><p><svg>x</svg></p>"
+    assert page_model({}).main_text(html) == f"{ONE} {kept}{ONE}"
+
+
+@pytest.mark.parametrize("tag", ["script", "style", "textarea", "title", "iframe"])
+def test_unclosed_raw_text_runs_to_the_end(tag):
+    assert page_model({}).main_text(f"<article><p>{LONG}</p><{tag}>a <p>{LONG}</p></article>") == ONE
