@@ -30,6 +30,10 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "alphanumeric": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "mixed letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+    "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 #: Chance that two letters of written language are equal.
@@ -93,7 +97,11 @@ def p_value(value: Column) -> Column:
     result = (
         F.when(value.rlike("^[0-9]*$") | (F.length(bare) < 16), F.lit(1.0))
         .when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _tested(F.lower(value), ALPHABETS["hex"]))
-        .when(value.rlike("^[A-Z2-7]+=*$"), _tested(bare, ALPHABETS["base32"]))
+        .when(value.rlike("^([A-Z]+|[a-z]+)=*$"), _tested(F.upper(bare), ALPHABETS["letters"]))
+        .when(value.rlike("^([A-Z2-7]+|[a-z2-7]+)=*$"), _tested(F.upper(bare), ALPHABETS["base32"]))
+        .when(value.rlike("^([A-Z0-9]+|[a-z0-9]+)=*$"), _tested(F.upper(bare), ALPHABETS["alphanumeric"]))
+        .when(value.rlike("^[A-Za-z]+=*$"), _tested(bare, ALPHABETS["mixed letters"]))
+        .when(value.rlike("^[A-Za-z0-9]+=*$"), _tested(bare, ALPHABETS["base62"]))
         .otherwise(_tested(F.replace(bare, F.lit("="), F.lit("+")), ALPHABETS["base64"]))
     )
     return F.coalesce(result, F.lit(1.0))
