@@ -1,8 +1,9 @@
 """Approximate nearest items by cosine: an inverted-file index over k-means clusters.
 
 Unit item vectors are clustered with MLlib k-means. Each item probes its
-``n_probe`` nearest cluster centres and is compared exactly only with the members
-of those clusters, so the work is about ``n_probe / n_clusters`` of the exact
+``n_probe`` nearest cluster centres, and the next nearest ones until their clusters
+hold at least ``k`` other items. It is compared exactly only with the members of
+those clusters, so the work is about ``n_probe / n_clusters`` of the exact
 all-pairs product. Clusters larger than ``block_rows`` are split into hashed
 sub-blocks, and a probing item visits each of them, so no single group grows
 with a hot cluster. Returned similarities are exact cosines.
@@ -30,7 +31,10 @@ def approx_similar(
     items: DataFrame, k: int = 10, n_clusters: int | None = None, n_probe: int = 4, block_rows: int = 5000,
     seed: int = 42,
 ) -> DataFrame:
-    """``(row_id, col_id, score, rank)``: about the ``k`` most cosine-similar other items of every item."""
+    """``(row_id, col_id, score, rank)``: about the ``k`` most cosine-similar other items of every item.
+
+    Every item gets ``k`` rows, or as many as there are other items.
+    """
     units = unit_vectors(items).cache()
     n = units.count()
     clusters = n_clusters or max(1, round(math.sqrt(n) / 2))
@@ -46,9 +50,21 @@ def approx_similar(
             F.aggregate(F.zip_with("features", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x).alias("d"),
             j.alias("c"),
         ))
-    ).withColumn("_near", F.transform(F.slice(F.array_sort("_d"), 1, probes), lambda x: x["c"]))
-    assigned = scored.select("id", "features", F.col("_near")[0].alias("cluster"), "_near").cache()
-    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
+    ).withColumn("_d", F.array_sort("_d"))
+    sizes = {r["cluster"]: r["count"] for r in scored.groupBy(F.col("_d")[0]["c"].alias("cluster")).count().collect()}
+    size_col = F.array(*[F.lit(sizes.get(c, 0)).cast("bigint") for c in range(len(centres))])
+    # The nearest clusters that together hold the item itself and k others.
+    enough = F.aggregate(
+        "_d", F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("items")),
+        lambda seen, x: F.when(seen["items"] > k, seen).otherwise(
+            F.struct((seen["n"] + 1).alias("n"), (seen["items"] + F.get(size_col, x["c"])).alias("items"))
+        ),
+        lambda seen: seen["n"],
+    )
+    assigned = scored.select(
+        "id", "features", F.col("_d")[0]["c"].alias("cluster"),
+        F.transform(F.slice("_d", F.lit(1), F.greatest(F.lit(probes), enough)), lambda x: x["c"]).alias("_near"),
+    ).cache()
     subs = {c: max(1, math.ceil(m / block_rows)) for c, m in sizes.items()}
     sub_count = F.element_at(
         F.create_map(*[x for c, m in subs.items() for x in (F.lit(c), F.lit(m))]).cast("map<int,int>"), F.col("cluster")

@@ -61,3 +61,18 @@ def test_approx_similar_items_recall_and_exact_cosines(spark, request, dataset):
     for r in got:
         if (r["item_id"], r["other_item_id"]) in top:
             assert r["similarity"] == pytest.approx(top[(r["item_id"], r["other_item_id"])], abs=1e-12)
+
+
+def test_items_near_small_clusters_get_all_their_rows(spark):
+    import random
+
+    from tessera.operators.similarity import approx_similar
+
+    rng = random.Random(3)
+    items = [(i, [1.0 + rng.random() / 10, rng.random() / 10, rng.random() / 10]) for i in range(400)]
+    items += [(1000 + i, [-1.0, 0.3 * (i % 3 - 1), 0.3 * (i // 3 - 1)]) for i in range(8)]
+    frame = spark.createDataFrame(items, "id bigint, features array<double>")
+    rows = approx_similar(frame, k=10, n_clusters=12).groupBy("row_id").count().collect()
+    assert {r["row_id"]: r["count"] for r in rows} == {i: 10 for i, _ in items}
+    few = approx_similar(frame.where("id >= 1000"), k=10, n_clusters=6).groupBy("row_id").count().collect()
+    assert [r["count"] for r in few] == [7] * 8
