@@ -16,6 +16,11 @@ from tessera.llm.queries import LANGUAGE_WEIGHTS, LEAST_QUALITY
 from tessera.session import load_table
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that it stays the same; ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit(quality.labelled_documents(docs, load_table(spark, data_dir, "labels")))
@@ -25,20 +30,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares most five-word shingles.
 
-    Documents without id cannot be named by a group and stay.
+    One without id is kept only if no document of its group has one.
     """
-    classes = ngram_join.ngram_join(docs).where("doc_id is not null")
-    marks = classes.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("class_id")).alias("_spare"), F.count("*").alias("_rows"))
-    marked = docs.join(marks.where("_spare or _rows > 1"), "doc_id", "left")
-    repeated = marked.where("not _spare").dropDuplicates(["doc_id", "text"])  # rows given twice under one id
-    return marked.where("_spare is null").select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    rows = _with_row_key(docs)
+    classes = ngram_join.ngram_join(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = classes.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id", F.xxhash64("text").alias("_text")), "_row")
+    # Blank texts link with nothing; those given twice under one id are still copies.
+    alone = (F.col("n_links") == 0) & F.col("doc_id").isNotNull()
+    group = F.when(alone, F.concat_ws(" ", "doc_id", "_text")).otherwise(F.col("class_id").cast("string"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = members.groupBy(group.alias("_group")).agg(first.alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, load_table(spark, data_dir, "benchmark"))
-    leaked = found.where(F.size("matches") > 0).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item, whether they have an id or not."""
+    rows = _with_row_key(docs)
+    found = decontamination.find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), load_table(spark, data_dir, "benchmark"))
+    leaked = found.where(F.size("matches") > 0).select(F.col("doc_id").alias("_row"))
+    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
