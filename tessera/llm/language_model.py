@@ -58,6 +58,10 @@ def backoff_scores(documents: DataFrame, order: int = 3, block_bytes: int = 16 <
     words' scores) and mean_log_score. Words are runs of anything but ASCII white
     space. A null or empty text has no words, a log_score of 0 and a null mean.
     Repeated rows count, and are scored, as often as they occur.
+
+    An n-gram of two or more words needs a count of 2 to be used. The scored texts
+    are the counted ones, so with a least count of 1 every n-gram would be known
+    and no word would ever back off.
     """
     ship_package(documents.sparkSession)
     blocked, buckets = in_blocks(documents, block_bytes)
