@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import byte_codes, words_of
+from tessera.llm.words import byte_codes, in_parts, words_of
 from tessera.session import ship_package
 
 _WORD = {b for b in range(256) if b >= 128 or chr(b).isalnum()}
@@ -29,6 +29,8 @@ _SPACE = {b for b in range(33)} | {127}
 LETTERS = byte_codes(set(range(256)) - _WORD, fold_case=True)
 SIGNS = byte_codes(_WORD | _SPACE, fold_case=False)
 CAPITALS = byte_codes(set(range(256)) - set(range(ord("A"), ord("Z") + 1)), fold_case=False)
+#: Texts are turned into tokens about this many bytes at a time, since tokens take many times the room of their text.
+_PART_BYTES = 2 << 20
 
 
 class QualityParams(NamedTuple):
@@ -140,7 +142,7 @@ def fit(labelled: DataFrame, params: QualityParams = QualityParams()) -> Quality
     usable = labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     sample = usable.orderBy(F.xxhash64("doc_id"), "label", "text").limit(params.training_rows)
     table = sample.select("text", "label").toArrow().combine_chunks()
-    texts = [b.column(0) for b in table.to_batches(max_chunksize=500)]
+    texts = [part.column(0) for part in in_parts(table.to_batches(), 0, _PART_BYTES)]
     labels = table["label"].to_numpy().astype(float)
     vectors = word_vectors(texts, params)
     features = np.concatenate([pooled(t, vectors) for t in texts]) if texts else np.zeros((0, params.dimensions + 5))
@@ -194,8 +196,9 @@ def with_quality(documents: DataFrame, model: QualityModel, name: str = "score")
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            texts = pa.array(texts, pa.string(), from_pandas=True)
-            yield pd.Series(shared.value.scores(pooled(texts, shared.value.vectors)))
+            batch = pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+            parts = [shared.value.scores(pooled(part.column(0), shared.value.vectors)) for part in in_parts([batch], 0, _PART_BYTES)]
+            yield pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return documents.withColumn(name, score("text"))
 
