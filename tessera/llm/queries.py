@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, embedding_dedup, html, language_model, mixing, ngram_join, quality, secrets, substring_dedup
+from tessera.llm import collocations, decontamination, embedding_dedup, html, language_id, language_model, mixing, ngram_join, quality, secrets, substring_dedup
 from tessera.session import load_table
 
 #: Wanted shares of the languages in a training mixture.
@@ -66,3 +66,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with the same label that point in almost the same direction."""
     return embedding_dedup.near_duplicates(load_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, told from its text; a quarter of the ids is kept from training."""
+    documents = load_table(spark, data_dir, "documents")
+    model = language_id.fit(language_id.labelled_documents(documents))
+    found = language_id.with_language(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(load_table(spark, data_dir, "documents"))
