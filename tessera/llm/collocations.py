@@ -1,63 +1,107 @@
 """Find the phrases of each language whose words belong together.
 
 The counts of all phrases are kept as sorted streams, after the way large n-gram
-models are estimated. A scan of the texts yields one window of words for each
-word. Counted windows in prefix order give the counts of all shorter phrases too,
-as those are sums over what follows them. Candidates then meet the counts of
-their parts in merge joins of two sorted streams: ordered by their first words for
-the left part, by their last words for the right part, and by the phrases inside
-them for the longer phrases that contain a shorter one. No table of counts is ever
-held in memory or sent to all tasks.
-
-Windows are counted inside the tasks before they are shuffled, so a very common
-phrase or language costs no more than others.
+models are estimated. A scan of the texts yields one window of words for each word,
+counted within each task. In prefix order, windows that start alike lie next to each
+other: summed up they give the counts of the phrases that are one word shorter.
+Candidates then meet the counts of their parts in merge joins of two sorted streams:
+ordered by their first words for the left part, by their last words for the right
+part, and by the phrases inside them for the longer phrases that contain a shorter
+one. No table of counts is ever held in memory or sent to all tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import stored
+from tessera.llm.words import byte_codes, in_parts, mixed, text_buffer, words_of
+from tessera.session import ship_package
 
 #: Phrases don't reach over these signs.
-BREAKS = ".,;:!?\n\x0b\x0c\r"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_EXACT = "decimal(38,0)"
+BREAKS = b".,;:!?\n\x0b\x0c\r"
+_WORDS = byte_codes({*b" \t", *BREAKS}, fold_case=True)
+_PART_BYTES = 16 << 20
 
 
-def _words() -> Column:
-    r"""The words of the whole text, with ``\n`` wherever phrases end."""
-    text = F.translate(F.coalesce("text", F.lit("")), f"\t{BREAKS}{_CAPITALS}", " " + "\n" * len(BREAKS) + _CAPITALS.lower())
-    return F.split(F.trim(F.regexp_replace(text, "[ \n]*\n[ \n]*", " \n ")), " +")
+def _counted(langs: pa.Array, texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
+    """``(lang, head, next, n)`` for the phrases of some texts.
 
-
-def _shortened(phrase: Column) -> Column:
-    """``phrase`` without its last word."""
-    return F.substring(phrase, F.lit(1), F.length(phrase) - F.length(F.substring_index(phrase, " ", -1)) - 1)
+    Windows of ``max_words`` words, or fewer at the end of a piece, have their last word as
+    ``next`` if they are full. Phrases of up to ``max_words - 2`` words are counted apart, and all
+    words under an empty ``head``.
+    """
+    words = words_of(texts, _WORDS)
+    count = len(words.hashes)
+    if not count:
+        return
+    sizes = words.ends - words.starts
+    inside = np.frombuffer(words.data.tobytes().translate(_WORDS), np.uint8) != 0
+    letters = np.frombuffer(words.data.tobytes().lower(), np.uint8)[inside]  # bytes.lower() changes A-Z alone
+    spelled = pa.StringArray.from_buffers(count, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.py_buffer(letters))
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    breaks = np.flatnonzero(np.isin(words.data, np.frombuffer(BREAKS, np.uint8)))
+    piece = np.searchsorted(breaks, words.starts)
+    joined = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])  # with the word before
+    coded = langs.dictionary_encode()
+    lang = coded.indices.to_numpy()[text].astype(np.uint64)
+    yield _batch(coded.dictionary, [pa.array([""] * len(coded.dictionary))], np.bincount(lang.astype(np.int64), minlength=len(coded.dictionary)), False)
+
+    fingerprint, reach = mixed(lang + np.uint64(1)), np.ones(count, np.int64)
+
+    def phrases(length: int, full: bool = False) -> pa.RecordBatch:
+        """The different phrases of ``length`` words whose first words reach no further yet."""
+        at = np.flatnonzero(reach == length)
+        _, first, times = np.unique(fingerprint[at], return_index=True, return_counts=True)
+        at = at[first]
+        return _batch(coded.dictionary.take(pa.array(lang[at])), [spelled.take(pa.array(at + i)) for i in range(length)], times, full)
+
+    for length in range(1, max_words + 1):
+        if length > 1:
+            reach[: count - length + 1][(reach[: count - length + 1] == length - 1) & joined[length - 2 :]] = length
+        at = np.flatnonzero(reach == length)
+        fingerprint[at] = mixed(fingerprint[at] * np.uint64(3) + words.hashes[at + length - 1])
+        if length <= max_words - 2:
+            yield phrases(length)
+    yield phrases(max_words - 1)
+    yield phrases(max_words, full=True)
+
+
+def _batch(langs: pa.Array, words: list[pa.Array], times: np.ndarray, full: bool) -> pa.RecordBatch:
+    head = words[: len(words) - full]
+    phrase = pc.binary_join_element_wise(*head, " ") if len(head) > 1 else head[0]
+    return pa.record_batch([langs, phrase, words[-1] if full else pa.nulls(len(times), pa.string()), pa.array(times, pa.int64())], ["lang", "head", "next", "n"])
 
 
 def phrase_counts(documents: DataFrame, max_words: int = 3, least: int = 10) -> DataFrame:
-    """How often the phrases of up to ``max_words`` words occur in each language.
+    """How often the phrases of up to ``max_words`` (2 or more) words occur in each language.
 
     Returns ``(lang, phrase, words, f)`` for phrases that occur ``least`` times or more, and a row
     with an empty phrase and 0 words for all words of the language.
     """
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), _words().alias("words"))
-    shifted = [F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(max_words)]
-    windows = texts.select("lang", F.inline(F.arrays_zip(*shifted))).where(~F.col("w0").isin("\n", ""))
-    window = F.substring_index(F.concat_ws(" ", *[f"w{i}" for i in range(max_words)]), " \n", 1)
-    current = windows.groupBy("lang", window.alias("phrase")).agg(F.count("*").alias("f"))
-    streams = []
-    for words in range(max_words, 0, -1):
-        full = F.size(F.split("phrase", " ")) == words
-        streams.append(current.where(full & (F.col("f") >= least)).select("lang", "phrase", F.lit(words).alias("words"), "f"))
-        shorter = F.when(full, _shortened(F.col("phrase"))).otherwise(F.col("phrase")) if words > 1 else F.lit("")
-        current = current.groupBy("lang", shorter.alias("phrase")).agg(F.sum("f").alias("f"))
-    streams.append(current.select("lang", "phrase", F.lit(0).alias("words"), "f"))
-    return stored(reduce(DataFrame.unionByName, streams), "counts")
+    ship_package(documents.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, 1, _PART_BYTES):
+            yield from _counted(part.column(0), part.column(1), max_words)
+
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    windows = texts.mapInArrow(count, "lang string, head string, next string, n bigint").repartition("lang", "head")
+    # All windows that start alike are in one task, so neither step below shuffles again.
+    followed = windows.groupBy("lang", "head", "next").agg(F.sum("n").alias("f"))
+    alike = Window.partitionBy("lang", "head")
+    heads = followed.withColumn("all", F.sum("f").over(alike)).withColumn("row", F.row_number().over(alike.orderBy("next")))
+    longest = F.when(F.col("next").isNotNull(), F.struct(F.concat_ws(" ", "head", "next").alias("phrase"), F.col("f")))
+    whole = F.when(F.col("row") == 1, F.struct(F.col("head").alias("phrase"), F.col("all").alias("f")))
+    found = heads.select("lang", F.inline(F.filter(F.array(longest, whole), lambda p: (p["f"] >= least) | (p["phrase"] == ""))))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return stored(found.select("lang", "phrase", size.alias("words"), "f"), "counts")
 
 
 def collocations(documents: DataFrame, top: int = 2_000, max_words: int = 3, least: int = 10, covered: int = 50) -> DataFrame:
