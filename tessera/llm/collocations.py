@@ -27,15 +27,14 @@ from tessera.session import ship_package
 #: Phrases don't reach over these signs.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORDS = byte_codes({*b" \t", *BREAKS}, fold_case=True)
-_PART_BYTES = 16 << 20
+_PART_BYTES = 6 << 20
 
 
 def _counted(langs: pa.Array, texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
-    """``(lang, head, next, n)`` for the phrases of some texts.
+    """``(lang, window, n)`` for the phrases of some texts.
 
-    Windows of ``max_words`` words, or fewer at the end of a piece, have their last word as
-    ``next`` if they are full. Phrases of up to ``max_words - 2`` words are counted apart, and all
-    words under an empty ``head``.
+    Windows hold ``max_words`` words, with a tab before the last one, or one less at the end of a
+    piece. Phrases of up to ``max_words - 2`` words are counted apart, and all words as an empty window.
     """
     words = words_of(texts, _WORDS)
     count = len(words.hashes)
@@ -74,9 +73,10 @@ def _counted(langs: pa.Array, texts: pa.Array, max_words: int) -> Iterator[pa.Re
 
 
 def _batch(langs: pa.Array, words: list[pa.Array], times: np.ndarray, full: bool) -> pa.RecordBatch:
-    head = words[: len(words) - full]
-    phrase = pc.binary_join_element_wise(*head, " ") if len(head) > 1 else head[0]
-    return pa.record_batch([langs, phrase, words[-1] if full else pa.nulls(len(times), pa.string()), pa.array(times, pa.int64())], ["lang", "head", "next", "n"])
+    phrase = words[0] if len(words) == 1 else pc.binary_join_element_wise(*words[: len(words) - full], " ")
+    if full:
+        phrase = pc.binary_join_element_wise(phrase, words[-1], "\t")
+    return pa.record_batch([langs, phrase, pa.array(times, pa.int64())], ["lang", "window", "n"])
 
 
 def phrase_counts(documents: DataFrame, max_words: int = 3, least: int = 10) -> DataFrame:
@@ -92,12 +92,14 @@ def phrase_counts(documents: DataFrame, max_words: int = 3, least: int = 10) ->
             yield from _counted(part.column(0), part.column(1), max_words)
 
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    windows = texts.mapInArrow(count, "lang string, head string, next string, n bigint").repartition("lang", "head")
+    head = F.substring_index("window", "\t", 1)
+    windows = texts.mapInArrow(count, "lang string, window string, n bigint").repartition("lang", head).withColumn("head", head)
     # All windows that start alike are in one task, so neither step below shuffles again.
-    followed = windows.groupBy("lang", "head", "next").agg(F.sum("n").alias("f"))
-    alike = Window.partitionBy("lang", "head")
-    heads = followed.withColumn("all", F.sum("f").over(alike)).withColumn("row", F.row_number().over(alike.orderBy("next")))
-    longest = F.when(F.col("next").isNotNull(), F.struct(F.concat_ws(" ", "head", "next").alias("phrase"), F.col("f")))
+    summed = windows.groupBy("lang", "head", "window").agg(F.sum("n").alias("f"))
+    alike = Window.partitionBy("lang", "head").orderBy("window")
+    total = F.sum("f").over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    heads = summed.withColumn("all", total).withColumn("row", F.row_number().over(alike))
+    longest = F.when(F.col("window") != F.col("head"), F.struct(F.translate("window", "\t", " ").alias("phrase"), F.col("f")))
     whole = F.when(F.col("row") == 1, F.struct(F.col("head").alias("phrase"), F.col("all").alias("f")))
     found = heads.select("lang", F.inline(F.filter(F.array(longest, whole), lambda p: (p["f"] >= least) | (p["phrase"] == ""))))
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
