@@ -27,7 +27,7 @@ from math import isqrt
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import stored
@@ -128,7 +128,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _edit_rows(turns: Iterator[tuple]) -> Iterator[tuple]:
-    """``(chat, step, place, edit, new role)`` for turns ``(chat, place, code)`` in order."""
+    """``(chat, step, place, edit, fault, new role)`` for turns ``(chat, place, code)`` in order."""
     for chat, members in groupby(turns, key=itemgetter(0)):
         places, codes = array("q"), bytearray()
         for _, place, code in members:
@@ -137,7 +137,7 @@ def _edit_rows(turns: Iterator[tuple]) -> Iterator[tuple]:
         last = places[0]
         for step, (i, edit, role) in enumerate(cheapest_edits(bytes(codes))):
             last = places[i] if i >= 0 else last
-            yield chat, step, last if i >= 0 else ~last, edit, role  # no turn has a negative place
+            yield chat, step, last if i >= 0 else ~last, edit, FAULTS[codes[i] % 4] if i >= 0 else "", role  # no turn has a negative place
 
 
 def _report_rows(edits: Iterator[tuple]) -> Iterator[tuple]:
@@ -184,31 +184,31 @@ def _streamed(function, names: dict[str, pa.DataType], text: int | None = None):
     return run
 
 
-def _faulty_turns(turns: DataFrame) -> DataFrame:
-    """``turns`` with a ``place`` that rises in reading order, and the fault of each."""
+def _ordered(turns: DataFrame) -> DataFrame:
+    """``turns``, stored with a ``place`` that rises in reading order, a hash of the text and its last visible sign."""
     filled = [F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")]
+    last = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1)).alias("last")
     ordered = (
         turns.select("conv_id", F.col("turn").cast("bigint"), *filled)
         # The start of a text keeps the order of whole texts, and splits a long chat whose turns have no number.
         .withColumn("_start", F.substring("text", 1, 64))
         .repartitionByRange("conv_id", "turn", "role", "_start")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select("conv_id", "turn", "role", "text", F.sha2("text", 256).alias("_hash"), F.monotonically_increasing_id().alias("place"))
+        .select("conv_id", "turn", "role", "text", F.sha2("text", 256).alias("hash"), last, F.monotonically_increasing_id().alias("place"))
     )
-    ordered = stored(ordered, "turns")
-    places = ordered.select("conv_id", "role", "_hash", "place")
-    firsts = places.groupBy("conv_id", "role", "_hash").agg(F.min("place").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("conv_id", "role", "_hash")]
-    repeated = places.alias("a").join(firsts.alias("b"), same).where("place > _first").select("place", F.lit(True).alias("_repeated"))
-    last = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
-    fault = F.when(last == "", "blank").when(F.col("_repeated"), "duplicate").when(~last.isin(".", "!", "?"), "truncated").otherwise("")
-    return ordered.drop("_hash").join(repeated, "place", "left").withColumn("fault", fault).drop("_repeated")
+    return stored(ordered, "turns")
 
 
-def _code() -> Column:
-    """The number that stands for a turn, from its role's initial (3 if none of a known role) and its fault."""
-    initial = F.when(F.col("role").startswith("s"), 0).when(F.col("role").startswith("u"), 1).when(F.col("role").startswith("a"), 2).otherwise(3)
-    return (4 * initial + F.array_position(F.array(*[F.lit(f) for f in FAULTS]), F.col("fault")) - 1).cast("int")
+def _coded(ordered: DataFrame) -> DataFrame:
+    """``(conv_id, place, code)``: the number that stands for each turn."""
+    places = ordered.select("conv_id", "role", "hash", "place")
+    firsts = places.groupBy("conv_id", "role", "hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("conv_id", "role", "hash")]
+    repeated = places.alias("a").join(firsts.alias("b"), same).where("place > first").select("place", F.lit(True).alias("repeated"))
+    faults = {"blank": F.col("last") == "", "duplicate": F.col("repeated"), "truncated": ~F.col("last").isin(".", "!", "?")}
+    fault = F.coalesce(*[F.when(found, FAULTS.index(name)) for name, found in faults.items()], F.lit(0))
+    initial = F.coalesce(*[F.when(F.col("role").startswith(c), i) for i, c in enumerate("sua")], F.lit(3))
+    return ordered.join(repeated, "place", "left").select("conv_id", "place", (4 * initial + fault).alias("code"))
 
 
 def edited_turns(turns: DataFrame) -> DataFrame:
@@ -223,14 +223,14 @@ def edited_turns(turns: DataFrame) -> DataFrame:
     chat. Other columns are ignored, and an empty table gives an empty one.
     """
     ship_package(turns.sparkSession)
-    faulty = stored(_faulty_turns(turns), "faults")
-    coded = faulty.select("conv_id", "place", _code().alias("code")).repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    ordered = _ordered(turns)
+    coded = _coded(ordered).repartition("conv_id").sortWithinPartitions("conv_id", "place")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    names = {"step": pa.int64(), "place": pa.int64(), "edit": pa.string(), "new_role": pa.string()}
-    edits = coded.mapInArrow(_streamed(_edit_rows, names), f"conv_id {kind}, step bigint, place bigint, edit string, new_role string")
-    return edits.join(faulty.drop("conv_id"), "place", "left").select(
-        "conv_id", "step", "edit", F.coalesce("fault", F.lit("")).alias("fault"), "turn", F.col("role").alias("old_role"),
-        F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+    names = {"step": pa.int64(), "place": pa.int64(), "edit": pa.string(), "fault": pa.string(), "new_role": pa.string()}
+    ddl = f"conv_id {kind}, step bigint, place bigint, edit string, fault string, new_role string"
+    edits = coded.mapInArrow(_streamed(_edit_rows, names), ddl)
+    return edits.join(ordered.select("place", "turn", F.col("role").alias("old_role"), "text"), "place", "left").select(
+        "conv_id", "step", "edit", "fault", "turn", "old_role", F.coalesce("new_role", "old_role").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
