@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot, predicted
+from tessera.operators.prepare import sum_duplicates
 
 
 def user_vectors(model: DataFrame, name: str = "w") -> DataFrame:
@@ -50,11 +51,43 @@ def squared_error():
     return (F.col("rating") - F.col("p")) * (F.col("rating") - F.col("p"))
 
 
-def reconstruction_error(ratings: DataFrame, model: DataFrame) -> DataFrame:
-    """One row ``(n, mse)``: mean of ``(rating - p)²`` over all rating rows, zeros included."""
+def reconstruction_error(ratings: DataFrame, model: DataFrame, duplicates: str = "keep") -> DataFrame:
+    """One row ``(n, mse)``: mean of ``(rating - p)²`` over all rating rows, zeros included.
+
+    With ``duplicates='sum'`` every row counts with the sum of all ratings of its cell.
+    """
+    if duplicates == "sum":
+        return summed_cell_error(ratings, model).select(F.col("n_lines").alias("n"), "mse")
+    if duplicates != "keep":
+        raise ValueError("duplicates must be 'keep' or 'sum'")
     return scored(ratings, model).agg(F.count("*").alias("n"), F.avg(squared_error()).alias("mse"))
 
 
+def summed_cell_error(ratings: DataFrame, model: DataFrame) -> DataFrame:
+    """One row ``(n_lines, n_cells, n_nonfinite, mse)``, as a sparse matrix built from the ratings would be scored.
+
+    Such a matrix holds the sum of a cell's ratings, yet every rating row is scored, so a
+    cell of three rows counts three times. Rows whose prediction is not finite are counted
+    and left out of ``mse``, which is null if no row remains. The ratings are summed before
+    they meet the vectors, so a cell crosses the joins once.
+    """
+    cells = scored(sum_duplicates(ratings), model)
+    usable = ~F.isnan("p") & (F.abs("p") < F.lit(float("inf")))
+    lines = F.coalesce(F.sum("n_lines"), F.lit(0))
+    counted = F.sum(F.when(usable, F.col("n_lines")))
+    return cells.agg(
+        lines.alias("n_lines"), F.count("*").alias("n_cells"), (lines - F.coalesce(counted, F.lit(0))).alias("n_nonfinite"),
+        (F.sum(F.when(usable, F.col("n_lines") * squared_error())) / counted).alias("mse"),
+    )
+
+
+def require_equal_ranks(model: DataFrame) -> None:
+    """Raise ``ValueError`` unless all vectors of ``model`` have the same number of values."""
+    found = model.agg(F.min(F.size("features")).alias("least"), F.max(F.size("features")).alias("most")).first()
+    if found["least"] != found["most"]:
+        raise ValueError(f"vectors have between {found['least']} and {found['most']} values; a model needs equal ranks")
+
+
 def reconstruction_error_pair(ratings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row ``(n, mse_before, mse_after)`` for two models in a single pass over the ratings."""
     both = before.join(

@@ -5,7 +5,7 @@ their row block and item factor rows by ``(col_block - s) mod B``, so block
 ``(r, (r+s) mod B)`` meets exactly its own users and items in one cogroup. Each
 group runs sequential SGD in Arrow/NumPy-backed Python and returns all of its
 factor rows (touched or not), one statistics row and, optionally, a trace row
-per rating. The factor state thus moves ``(m + n)·k`` values per sub-epoch, not
+per rating. Ratings that depend on no other of their level are updated as one array. The factor state thus moves ``(m + n)·k`` values per sub-epoch, not
 one vector per rating.
 
 Update rule for a rating ``v`` of user vector ``w`` and item vector ``h``::
@@ -40,6 +40,10 @@ _ARROW_TYPES = {
 STATE_COLUMNS = list(_ARROW_TYPES)
 
 
+#: Updating one level as an array takes about as long as updating this many ratings one by one.
+WIDE_LEVEL = 8
+
+
 @dataclass(frozen=True)
 class SubEpoch:
     """Scalars one sub-epoch needs: the stratum, the first step number and the hyper-parameters."""
@@ -93,6 +97,31 @@ def _or_empty(table: pa.Table, types: dict) -> pa.Table:
     return pa.table({name: pa.array([], type=t) for name, t in types.items()})
 
 
+def dependency_levels(users: list[int], items: list[int], n_users: int, n_items: int) -> tuple[np.ndarray, list[int]]:
+    """Ratings grouped so that those of a group share no user and no item and need only earlier groups.
+
+    A rating's level is one more than the highest level among the earlier ratings of its user and its
+    item. Updating level by level therefore gives exactly the vectors of updating in rating order. Returns
+    the rating positions ordered by level and the bounds of the levels in them.
+    """
+    user_level, item_level, levels = [0] * n_users, [0] * n_items, []
+    for u, i in zip(users, items):
+        a, b = user_level[u], item_level[i]
+        level = (a if a > b else b) + 1
+        user_level[u] = item_level[i] = level
+        levels.append(level)
+    levels = np.array(levels, dtype=np.int64)
+    return np.argsort(levels, kind="stable"), np.cumsum(np.bincount(levels, minlength=1)).tolist()
+
+
+def _dots(w: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Row-wise dot products, summed in factor order like those of single ratings."""
+    out = np.zeros(len(w))
+    for f in range(w.shape[1]):
+        out += w[:, f] * h[:, f]
+    return out
+
+
 def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     """Sequential SGD over one block; returns factor rows, a stats row and optional trace rows."""
     ratings = _or_empty(ratings, _RATING_TYPES)
@@ -112,40 +141,49 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     uloc = np.searchsorted(u_ids, users)
     iloc = np.searchsorted(i_ids, items)
 
-    W = w0.tolist()
-    H = h0.tolist()
-    cu = (2.0 * cfg.lam / u_n.astype(np.float64)).tolist()
-    ci = (2.0 * cfg.lam / i_n.astype(np.float64)).tolist()
+    cu = 2.0 * cfg.lam / u_n.astype(np.float64)
+    ci = 2.0 * cfg.lam / i_n.astype(np.float64)
     steps = cfg.step0 + np.arange(nr, dtype=np.int64)
-    eps_all = np.power(100.0 + steps.astype(np.float64), -cfg.beta).tolist()
+    eps_all = np.power(100.0 + steps.astype(np.float64), -cfg.beta)
     trace = cfg.trace
-    residuals, w_after, h_after = [], [], []
-    loss = 0.0
-    us, is_, vs = uloc.tolist(), iloc.tolist(), values.tolist()
-    for t in range(nr):
-        u = us[t]
-        i = is_[t]
-        v = vs[t]
+    residuals = np.zeros(nr)
+    w_after, h_after = (np.zeros((nr, rank)), np.zeros((nr, rank))) if trace else (None, None)
+    members, bounds = dependency_levels(uloc.tolist(), iloc.tolist(), len(u_ids), len(i_ids))
+
+    # Levels are wide at first and thin out to the ratings of the busiest user or item, so one switch suffices.
+    gains = np.cumsum(np.diff(bounds) - WIDE_LEVEL)
+    wide = int(np.argmax(gains)) + 1 if len(gains) and gains.max() > 0 else 0
+    w1, h1 = w0.copy(), h0.copy()
+    for first, last in zip(bounds[:wide], bounds[1 : wide + 1]):
+        at = members[first:last]
+        rows, cols = uloc[at], iloc[at]
+        w, h = w1[rows], h1[cols]
+        e = values[at] - _dots(w, h)
+        m, eps = (-2.0 * e)[:, None], eps_all[at][:, None]
+        w1[rows] = nw = w - eps * (m * h + cu[rows][:, None] * w)
+        h1[cols] = nh = h - eps * (m * w + ci[cols][:, None] * h)
+        residuals[at] = e
+        if trace:
+            w_after[at], h_after[at] = nw, nh
+
+    W, H = w1.tolist(), h1.tolist()
+    at = members[bounds[wide] :]
+    single = (x.tolist() for x in (at, uloc[at], iloc[at], values[at], eps_all[at], cu[uloc[at]], ci[iloc[at]]))
+    for t, u, i, v, eps, au, ai in zip(*single):
         w = W[u]
         h = H[i]
         d = 0.0
         for a, b in zip(w, h):
             d += a * b
         e = v - d
-        if v != 0.0:
-            loss += e * e
         m = -2.0 * e
-        eps = eps_all[t]
-        au = cu[u]
-        ai = ci[i]
-        nw = [a - eps * (m * b + au * a) for a, b in zip(w, h)]
-        nh = [b - eps * (m * a + ai * b) for a, b in zip(w, h)]
-        W[u] = nw
-        H[i] = nh
+        W[u] = nw = [a - eps * (m * b + au * a) for a, b in zip(w, h)]
+        H[i] = nh = [b - eps * (m * a + ai * b) for a, b in zip(w, h)]
+        residuals[t] = e
         if trace:
-            residuals.append(e)
-            w_after.append(nw)
-            h_after.append(nh)
+            w_after[t], h_after[t] = nw, nh
+    met = residuals[values != 0.0]
+    loss = float(np.cumsum(met * met)[-1]) if len(met) else 0.0  # summed in rating order
 
     w1 = np.asarray(W, dtype=np.float64).reshape(len(u_ids), rank_u)
     h1 = np.asarray(H, dtype=np.float64).reshape(len(i_ids), rank_i)
@@ -178,10 +216,10 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
             "stratum": np.full(nr, cfg.stratum, np.int32),
             "row_block": row_block,
             "step": steps,
-            "epsilon": np.asarray(eps_all),
-            "residual": np.asarray(residuals),
-            "w_after": _vectors(np.asarray(w_after).reshape(-1), nr, rank_u),
-            "h_after": _vectors(np.asarray(h_after).reshape(-1), nr, rank_i),
+            "epsilon": eps_all,
+            "residual": residuals,
+            "w_after": _vectors(w_after, nr, rank),
+            "h_after": _vectors(h_after, nr, rank),
         }))
     return pa.concat_tables(parts)
 

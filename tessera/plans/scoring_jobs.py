@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import predicted
-from tessera.operators import products, scoring
+from tessera.operators import fold_in, products, scoring
 from tessera.plans.inputs import clean_ratings, current_vectors
 from tessera.session import load_table
 from tessera.sources.dense import item_matrix_from_lines, user_matrix_from_lines
 from tessera.sources.triples import parse_triple_lines
 
 TOP_K = 10
+RANK = 4
+LAMBDA = 0.1
 
 
 def _r(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +114,20 @@ def score_dense_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(~finite, 1)).alias("n_nonfinite"),
         F.avg(F.when(finite, err)).alias("mse"),
     )
+
+
+def validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score dense W and H text matrices on the triples ratings, with the ratings of repeated cells summed.
+
+    Matrices whose vectors differ in length are refused.
+    """
+    w = user_matrix_from_lines(load_table(spark, data_dir, "user_factor_lines"))
+    h = item_matrix_from_lines(load_table(spark, data_dir, "item_factor_lines"))
+    model = w.select(F.lit("u").alias("side"), "id", "features").unionByName(h.select(F.lit("i").alias("side"), "id", "features"))
+    scoring.require_equal_ranks(model)
+    return scoring.summed_cell_error(parse_triple_lines(load_table(spark, data_dir, "triple_lines")), model)
+
+
+def fold_in_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for the users and items that have ratings but no vector in the current model."""
+    return fold_in.fold_in(_r(spark, data_dir), current_vectors(spark, data_dir), RANK, LAMBDA)
