@@ -10,7 +10,8 @@ A run lives in one folder of the shared checkpoint file system:
   whole run only the factor rows move between tasks;
 * ``state/e0`` – the starting factors with each id's block and degree;
 * ``state/e<epoch>_s<stratum>`` – the factor state written by each sub-epoch,
-  with one statistics row per block and optional trace rows.
+  with one statistics row per block, optional trace rows, and its duration in the
+  file ``_seconds``, so that times survive a restart.
 
 Writing the state after each sub-epoch cuts the lineage and lets a lost
 executor cost at most one sub-epoch. When a stopped run is resumed, a
@@ -23,6 +24,7 @@ folder is simply overwritten, so no update is applied twice or lost.
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -32,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.functions.vectors import seeded_vector
 from tessera.operators.blocking import blocked_sides
 from tessera.operators.sgd import STATE_DDL, SubEpoch, block_kernel
-from tessera.session import new_work_dir, ship_package
+from tessera.session import new_work_dir, read_note, ship_package, write_note
 
 RATINGS_DDL = "user_id bigint, item_id bigint, rating double, event_id bigint, row_block int, col_block int"
 STATS_COLUMNS = ["epoch", "stratum", "loss", "n_updates", "n_nonfinite", "delta_w", "delta_h"]
@@ -84,6 +86,22 @@ class FitResult:
         """``(side, id, features)`` after the last completed sub-epoch."""
         return factor_state(self.spark, self.final_state())
 
+    def counted_factors(self) -> DataFrame:
+        """``(side, id, features, n)``: the factors and how many ratings each id has been trained on."""
+        return self.spark.read.schema(STATE_DDL).parquet(self.final_state()).where("kind = 'f'").select("side", "id", "features", "n")
+
+    def throughput(self) -> DataFrame:
+        """Per completed sub-epoch: its ratings, those of its longest block, its seconds and ratings per second.
+
+        The longest block is what has to run in sequence, however many machines there are.
+        """
+        blocks = self.spark.table(ratings_table(self.run_dir)).groupBy("stratum", "row_block").agg(F.count("*").alias("_n"))
+        sizes = blocks.groupBy("stratum").agg(F.sum("_n").alias("n_ratings"), F.max("_n").alias("n_longest"))
+        times = self.spark.createDataFrame([(*key, self.stats[key]["seconds"]) for key in self.completed], "epoch int, stratum int, seconds double")
+        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ratings", "n_longest")]
+        timed = times.join(sizes, "stratum", "left").select("epoch", "stratum", *counts, "seconds")
+        return timed.withColumn("ratings_per_second", F.col("n_ratings") / F.col("seconds"))
+
     def state_after_epoch(self, epoch: int) -> DataFrame:
         """Factors at the end of ``epoch``; epoch 0 gives the starting vectors."""
         return factor_state(self.spark, state_path(self.run_dir, epoch, self.params.num_blocks - 1))
@@ -154,8 +172,9 @@ def _prepare(
     if initial is None:
         start = seeded
     else:
-        given = initial.select("side", "id", F.col("features").alias("_start"))
-        sides = sides.join(given, ["side", "id"], "left")
+        earlier = F.col("n") if "n" in initial.columns else F.lit(0)
+        given = initial.select("side", "id", F.col("features").alias("_start"), earlier.alias("_earlier"))
+        sides = sides.join(given, ["side", "id"], "left").withColumn("n", F.col("n") + F.coalesce("_earlier", F.lit(0)))
         start = F.coalesce(F.col("_start"), seeded)
     init = sides.select(F.lit("f").alias("kind"), "side", "id", "blk", "n", start.alias("features"))
     init_state = spark.createDataFrame([], STATE_DDL).unionByName(init, allowMissingColumns=True)
@@ -318,13 +337,15 @@ def fit(
     stop_after: tuple | None = None,
     initial: DataFrame | None = None,
     resume: bool = False,
+    first_step: int = 0,
 ) -> FitResult:
     """Learn user and item factors from ``(user_id, item_id, rating[, event_id])``.
 
     ``run_dir`` defaults to a new folder under the session's checkpoint folder.
     With ``resume=True`` the run in ``run_dir`` continues after its last
     recorded sub-epoch. ``initial`` may give starting vectors ``(side, id, features)``
-    in place of the seeded ones. ``stop_after=(epoch, stratum)`` ends the run
+    in place of the seeded ones, and how many ratings ``n`` each id was trained on before;
+    ``first_step`` is the number of updates before this run. ``stop_after=(epoch, stratum)`` ends the run
     there. With ``params.tol`` set, training stops after the first epoch that
     passes the stop test. ``on_divergence`` is ``'raise'`` or ``'stop'``.
     """
@@ -348,19 +369,23 @@ def fit(
             if key not in found:
                 break
             result.completed.append(key)
-            result.stats[key] = found[key]
+            seconds = read_note(spark, f"{state_path(run_dir, *key)}/_seconds")
+            result.stats[key] = dict(found[key], seconds=float(seconds) if seconds else None)
     nnz = sum(counts)
     before = [sum(counts[:s]) for s in range(B)]
 
     prev_deltas = (1e9, 1e9)
+    clock = time.monotonic()
     for epoch, stratum in schedule:
         key = (epoch, stratum)
         if key not in result.stats:
-            step0 = (epoch - 1) * nnz + before[stratum]
+            step0 = first_step + (epoch - 1) * nnz + before[stratum]
             stats = run_sub_epoch(
                 spark, run_dir, params, epoch, stratum, step0, result.final_state(),
                 trace=epoch in trace_epochs,
             )
+            stats["seconds"], clock = time.monotonic() - clock, time.monotonic()
+            write_note(spark, f"{state_path(run_dir, epoch, stratum)}/_seconds", repr(stats["seconds"]))
             result.stats[key] = stats
             result.completed.append(key)
         stats = result.stats[key]
