@@ -10,7 +10,8 @@ one number per domain, and each needs only sums over all documents and pairs of
 domains. No document, source or domain is ever gathered. Steps are scaled by the
 curvature of the rates above their bound, which makes a handful of them enough.
 
-Everything is a DataFrame expression.
+Texts are read once, by :func:`measured`; fitting and rates only use the small numbers
+that it takes from them. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -52,6 +53,15 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def measured(documents: DataFrame, marks: tuple[str, ...] = MARKS) -> DataFrame:
+    """``documents`` with ``measures``, all that mixing needs to know of a ``text``; a column of that name is replaced.
+
+    Store the result before fitting, without ``text`` where it isn't needed later, so that the texts are read once.
+    """
+    hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    return documents.withColumn("measures", F.struct(token_count().alias("tokens"), mark_levels(marks).alias("levels"), hashed.alias("chance")))
+
+
 def token_count() -> Column:
     """Words of the whole text, split at white space."""
     return F.regexp_count(_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
@@ -101,13 +111,13 @@ def _rate(posterior: Column, pull: list[float], least: float) -> Column:
 
 
 def fit(
-    documents: DataFrame, labelled: DataFrame, targets: dict[str, float], total_tokens: float | None = None,
+    documents: DataFrame, domain: Column, targets: dict[str, float], total_tokens: float | None = None,
     marks: tuple[str, ...] = MARKS, tolerance: float = 1e-4, max_steps: int = 60,
 ) -> Mixture:
-    """Fit the classifier on ``labelled`` (text, domain) and the rates on all ``documents`` (text).
+    """Fit the classifier and the rates on ``documents`` with their ``measures``.
 
-    ``targets`` gives each domain's weight; labelled rows of other or null domains
-    are left out. ``total_tokens`` is the size of the mixture. By default it is the
+    ``domain`` labels a document. ``targets`` gives each domain's weight; the classifier
+    learns nothing from rows of other or null domains. ``total_tokens`` is the size of the mixture. By default it is the
     smallest at which no domain has to shrink, and every document is read at least
     once. Fitting ends when the gradient is within ``tolerance`` of zero, relative to
     the targets; a target that no rates can meet is then met as nearly as possible.
@@ -115,7 +125,7 @@ def fit(
     domains = sorted(k for k, weight in targets.items() if weight > 0)
     if not domains:
         raise ValueError("targets must give at least one domain a positive weight")
-    levels = labelled.where(F.col("domain").isin(domains)).select("domain", mark_levels(marks).alias("levels"))
+    levels = documents.select(domain.alias("domain"), "measures.levels").where(F.col("domain").isin(domains))
     counts = levels.select("domain", F.posexplode("levels").alias("mark", "level")).groupBy("domain", "mark", "level").count()
     table = {(r["domain"], r["mark"], r["level"]): r["count"] for r in counts.collect()}  # domains x marks x levels
     rows = [sum(table.get((d, 0, v), 0) for v in range(_LEVELS)) for d in domains]
@@ -125,7 +135,7 @@ def fit(
         for d, n in zip(domains, rows)
     ]
 
-    members = documents.select(token_count().alias("tokens"), mark_levels(marks).alias("levels"))
+    members = documents.select("measures.tokens", "measures.levels")
     members = members.select("tokens", _posterior(F.col("levels"), len(domains), priors, weights).alias("posterior"))
     members = stored(members.where("tokens > 0"), "members")
 
@@ -162,19 +172,23 @@ def fit(
 
 
 def with_rates(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """``documents`` with ``rate`` (readings per pass), ``copies``, ``n_tokens`` and ``domains`` (their probabilities).
+    """``documents`` with ``rate`` (readings per pass), ``copies``, ``n_tokens`` and ``domains`` in place of their ``measures``.
 
-    ``copies`` rounds the rate up or down by a hash of the row, so that its mean is
-    the rate. Every row stays; columns of these names are replaced. A null or empty
-    text has no tokens and gets the rate of its classifier prior.
+    ``domains`` holds the probability of each. ``copies`` rounds the rate up or down by a hash
+    of the row, so that its mean is the rate. Every row stays; columns of these names are
+    replaced. A null or empty text has no tokens and gets the rate of its classifier prior.
     """
-    found = documents.withColumn("_levels", mark_levels(mixture.marks))
-    found = found.withColumn("_domains", _posterior(F.col("_levels"), len(mixture.domains), mixture.priors, mixture.weights))
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    posterior = _posterior(F.col("measures.levels"), len(mixture.domains), mixture.priors, mixture.weights)
+    names = F.array(*[F.lit(d) for d in mixture.domains])
+
+    def mixed(known: Column) -> Column:
+        return F.struct(F.map_from_arrays(names, known).alias("domains"), _rate(known, mixture.pull, mixture.least).alias("rate"))
+
+    found = documents.withColumn("measures", F.struct("measures.tokens", "measures.chance", _once(posterior, mixed).alias("mixed")))
     return (
-        found.withColumn("rate", _rate(F.col("_domains"), mixture.pull, mixture.least))
-        .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
-        .withColumn("n_tokens", token_count())
-        .withColumn("domains", F.map_from_arrays(F.array(*[F.lit(d) for d in mixture.domains]), F.col("_domains")))
-        .drop("_levels", "_domains")
+        found.withColumn("rate", F.col("measures.mixed.rate"))
+        .withColumn("copies", F.floor(F.col("measures.mixed.rate") + F.col("measures.chance")).cast("int"))
+        .withColumn("n_tokens", F.col("measures.tokens"))
+        .withColumn("domains", F.col("measures.mixed.domains"))
+        .drop("measures")
     )

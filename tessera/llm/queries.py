@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import collocations, decontamination, embedding_dedup, html, language_id, language_model, mixing, ngram_join, quality, secrets, substring_dedup
+from tessera.llm.groups import stored
 from tessera.session import load_table
 
 #: Wanted shares of the languages in a training mixture.
@@ -27,8 +28,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that the languages reach their wanted shares of tokens."""
-    documents = load_table(spark, data_dir, "documents")
-    mixture = mixing.fit(documents, documents.withColumn("domain", F.col("lang")), LANGUAGE_WEIGHTS)
+    documents = stored(mixing.measured(load_table(spark, data_dir, "documents")).drop("text"), "measures")
+    mixture = mixing.fit(documents, F.col("lang"), LANGUAGE_WEIGHTS)
     return mixing.with_rates(documents, mixture).select("doc_id", "source", "lang", "n_tokens", "domains", "rate", "copies")
 
 
