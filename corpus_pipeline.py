@@ -59,8 +59,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add how often to read each document so that the languages reach their wanted shares of tokens."""
-    mixture = mixing.fit(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_WEIGHTS)
-    return mixing.with_rates(docs, mixture)
+    docs = stored(mixing.measured(docs), "measures")
+    return mixing.with_rates(docs, mixing.fit(docs, F.col("lang"), LANGUAGE_WEIGHTS))
 
 
 STAGES = [
