@@ -1,10 +1,11 @@
 """Extract the main text of web pages with a tree-structured graphical model.
 
 The elements of a page form a tree of hidden labels, content or surroundings.
-Each element gives evidence for its own label (its kind, text length and share of
-links). Parent-child potentials say how likely a label passes down to an element,
-given what the element's name, class and id call it. Sum-product messages sent up
-and then down the tree yield every element's exact probability of being content.
+Each block element gives evidence for its own label (its kind, text length and share
+of links); inline elements belong to the block around them. Parent-child potentials
+say how likely a label passes down to an element, given what the element's name,
+class and id call it. Sum-product messages sent up and then down the tree yield
+every element's exact probability of being content.
 
 The potentials are counted on pages that label their own parts: those that name
 an article or main element. The model then also reads pages that name nothing.
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from tessera.session import ship_package
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"  # raw text, ends nowhere else
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|(?P<open_raw>\Z))"  # ends nowhere else
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>",
     re.I | re.S,
 )
@@ -59,10 +60,16 @@ SURROUNDING_NAMES = frozenset(
 )
 
 
+#: One kind of evidence makes a label at most this many times as likely as the other. The pages that teach
+#: the model may all be built alike, where each kind of element goes with one label only.
+_STRONGEST = 3.0
+
+
 class Element(NamedTuple):
     parent: int
     tag: str
-    named: str  # "content", "surroundings" or ""
+    named: str  # "content", "surroundings", "within" surroundings, or ""
+    shut: bool = False  # inside surroundings that no article can be part of
 
 
 class Page(NamedTuple):
@@ -86,7 +93,7 @@ def _named(tag: str, attributes: str, inside_content: bool) -> str:
 def _skipped(html: str) -> dict[int, int]:
     """Where each of the ``SKIPPED`` elements starts and ends; those without an end tag are left out."""
     spans, open_, depth = {}, [], Counter()
-    for token in _SKIPPED.finditer(html):
+    for token in _SKIPPED.finditer(html, 0, html.rfind(">") + 1):
         end, tag = token.group(2, 3)
         if not tag:
             continue
@@ -109,7 +116,8 @@ def parse(html: str) -> Page:
     """The elements and text of ``html``; unclosed, crossed and cut-off tags are tolerated."""
     elements, open_, pieces, linked = [Element(-1, "html", "")], [0], [], [0]
     at, links, content = 0, 0, 0
-    skipped = _skipped(html)
+    skipped, depths = _skipped(html), Counter()
+    last = html.rfind(">") + 1  # no tag ends after this, so none is looked for there
 
     def text(piece: str) -> None:
         if piece:
@@ -119,18 +127,24 @@ def parse(html: str) -> Page:
 
     def close(tags: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
         nonlocal content
+        if not any(depths[tag] for tag in tags):
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if elements[open_[depth]].tag in tags:
                 content -= sum(elements[e].named == "content" for e in open_[depth:])
+                depths.subtract(elements[e].tag for e in open_[depth:])
                 del open_[depth:]
                 return
             if elements[open_[depth]].tag in scopes:
                 return
 
-    while token := _TOKEN.search(html, at):
+    while token := _TOKEN.search(html, at, last):
         text(html[at : token.start()])
+        if token["open_comment"] is not None or token["open_raw"] is not None:
+            at = len(html)
+            break
         at = skipped.get(token.start(), token.end())
-        end, tag, attributes = token.group(2, 3, 4)
+        end, tag, attributes = token.group("end", "tag", "attributes")
         if not tag or token.start() in skipped:
             continue
         tag = tag.lower()
@@ -141,24 +155,28 @@ def parse(html: str) -> Page:
             text(" ")
         if tag == "a":
             links = 0 if end else 1
-        plain = tag in INLINE
-        if not plain:
-            pieces.append((-1, " "))
-        if tag in VOID or plain and not end and not attributes:
+        if tag in INLINE:
+            continue
+        pieces.append((-1, " "))
+        if tag in VOID:
             continue
         if end:
             close({tag}, frozenset())
             continue
-        if not plain:
-            close({"p"}, SCOPES)
-            if tag in ENDS:
-                close(ENDS[tag], SCOPES - {tag, "td", "th"} if tag == "tr" else SCOPES - {tag})
+        close({"p"}, SCOPES)
+        if tag in ENDS:
+            close(ENDS[tag], SCOPES - {tag, "td", "th"} if tag == "tr" else SCOPES - {tag})
+        above = elements[open_[-1]]
+        shut = above.shut or above.named == "surroundings" and above.tag != "form"  # some pages are one large form
         named = _named(tag, attributes, content > 0)
+        if named == "content" and shut or not named and above.named in ("surroundings", "within"):
+            named = "within"
         content += named == "content"
-        elements.append(Element(open_[-1], tag, named))
+        depths[tag] += 1
+        elements.append(Element(open_[-1], tag, named, shut))
         linked.append(0)
         open_.append(len(elements) - 1)
-    text(html[at:])
+    text(html[at:].split("<!--", 1)[0])
     return Page(elements, pieces, linked)
 
 
@@ -170,7 +188,7 @@ def evidence(page: Page) -> list[tuple[str, ...]]:
             sizes[element] += len(piece)
     out = []
     for element, size, links in zip(page.elements, sizes, page.linked):
-        kind = "inline" if element.tag in INLINE else element.tag if element.tag in ("p", "li", "td", "head") else "heading" if element.tag[0] == "h" and element.tag[1:].isdigit() else "other"
+        kind = element.tag if element.tag in ("p", "li", "td", "head") else "heading" if element.tag[0] == "h" and element.tag[1:].isdigit() else "other"
         length = "none" if not size else "short" if size < 40 else "line" if size < 160 else "long"
         out.append((f"kind {kind}", f"length {length}", f"links {'many' if 2 * links > size else 'few'}"))
     return out
@@ -181,7 +199,7 @@ def own_labels(page: Page) -> list[int] | None:
     labels = []
     for element in page.elements:
         above = labels[element.parent] if element.parent >= 0 else 0
-        labels.append({"content": int(above or element.tag in ("article", "main")), "surroundings": 0}.get(element.named, above))
+        labels.append({"content": int(above or element.tag in ("article", "main")), "surroundings": 0, "within": 0}.get(element.named, above))
     return labels if any(labels) else None
 
 
@@ -274,18 +292,19 @@ def page_model(counts: dict[tuple[str, int], int]) -> PageModel:
         ("under 0 content", 0): 1, ("under 0 content", 1): 999, ("under 1 content", 0): 1, ("under 1 content", 1): 99,
         ("under 0 surroundings", 0): 99, ("under 0 surroundings", 1): 1,
         ("under 1 surroundings", 0): 99, ("under 1 surroundings", 1): 1,
+        ("under 0 within", 0): 999, ("under 0 within", 1): 1, ("under 1 within", 0): 99, ("under 1 within", 1): 1,
     }
     known = Counter(prior) + Counter(counts)
     totals: Counter = Counter()
     for (category, label), n in known.items():
         totals[category.split()[0], label] += n
-    likelihoods = {
-        category: tuple((known[category, k] + 1) / (totals[category.split()[0], k] + 4) for k in (0, 1))
-        for category, _ in known
-        if not category.startswith("under")
-    }
+    likelihoods = {}
+    for category, _ in known:
+        if not category.startswith("under"):
+            a, b = ((known[category, k] + 1) / (totals[category.split()[0], k] + 4) for k in (0, 1))
+            likelihoods[category] = (max(a, b / _STRONGEST), max(b, a / _STRONGEST))
     passing = {}
-    for named in ("", "content", "surroundings"):
+    for named in ("", "content", "surroundings", "within"):
         shares = []
         for above in (0, 1):
             a, b = (known[f"under {above} {named}", k] for k in (0, 1))
