@@ -44,28 +44,11 @@ def squared_distance(a, b) -> Column:
     )
 
 
-def scale(v, s) -> Column:
-    return F.transform(_col(v), lambda x: x * s)
-
-
-def linear_combination(a, alpha, b, beta) -> Column:
-    """Element-wise ``alpha·a + beta·b``."""
-    return F.zip_with(_col(a), _col(b), lambda x, y: alpha * x + beta * y)
-
-
 def all_finite(v) -> Column:
     """True when every value is neither NaN nor infinite."""
     return F.forall(_col(v), lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
 
-def zero_vector(rank: int) -> Column:
-    return F.array_repeat(F.lit(0.0), rank)
-
-
-def is_zero_vector(v) -> Column:
-    return F.forall(_col(v), lambda x: x == F.lit(0.0))
-
-
 def seeded_unit(seed, *parts) -> Column:
     """A uniform value in [0, 1): the first 8 hex digits of md5('seed:part:...') over 2^32."""
     seed_c = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))

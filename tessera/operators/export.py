@@ -12,10 +12,13 @@ factor's line only concatenates its ordered segments.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import vector_to_text
+from tessera.session import move_only_file, path_exists
 
 SEGMENT = 65536
 
@@ -84,24 +87,36 @@ def item_matrix_lines(item_factors: DataFrame, rank: int) -> DataFrame:
     return lines.select(F.col("factor_no").cast("bigint").alias("line_no"), "line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``(line_no, line)`` as headerless text: part files in ascending line order."""
-    lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite"
-    ).text(path)
+def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``(line_no, line)`` as headerless text: part files in ascending line order.
+
+    With ``single_file`` the result is one plain file at ``path``, for tools that can't read a
+    folder; ``path`` must not exist yet. One task then sorts and writes all lines. It spills
+    what doesn't fit in memory, but takes as long as one disk needs, so use it for small models.
+    """
+    if not single_file:
+        ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
+        ordered.write.mode("overwrite").text(path)
+        return
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    folder = f"{path.rstrip('/')}-parts-{uuid.uuid4().hex[:12]}"
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(folder)
+    move_only_file(spark, folder, path)
 
 
-def write_user_matrix(user_factors: DataFrame, path: str, rank: int) -> None:
-    write_lines(user_matrix_lines(user_factors, rank), path)
+def write_user_matrix(user_factors: DataFrame, path: str, rank: int, single_file: bool = False) -> None:
+    write_lines(user_matrix_lines(user_factors, rank), path, single_file)
 
 
-def write_item_matrix(item_factors: DataFrame, path: str, rank: int) -> None:
-    write_lines(item_matrix_lines(item_factors, rank), path)
+def write_item_matrix(item_factors: DataFrame, path: str, rank: int, single_file: bool = False) -> None:
+    write_lines(item_matrix_lines(item_factors, rank), path, single_file)
 
 
-def write_model(model: DataFrame, w_path: str, h_path: str, rank: int) -> None:
+def write_model(model: DataFrame, w_path: str, h_path: str, rank: int, single_file: bool = False) -> None:
     """Write a ``(side, id, features)`` model as the dense ``W`` and ``H`` text matrices."""
     if w_path == h_path:
         raise ValueError("the W and H paths must differ")
-    write_user_matrix(model.where(F.col("side") == "u").select("id", "features"), w_path, rank)
-    write_item_matrix(model.where(F.col("side") == "i").select("id", "features"), h_path, rank)
+    write_user_matrix(model.where(F.col("side") == "u").select("id", "features"), w_path, rank, single_file)
+    write_item_matrix(model.where(F.col("side") == "i").select("id", "features"), h_path, rank, single_file)

@@ -86,6 +86,10 @@ class FitResult:
         """``(side, id, features)`` after the last completed sub-epoch."""
         return factor_state(self.spark, self.final_state())
 
+    def ratings(self) -> DataFrame:
+        """``(user_id, item_id, rating, event_id)`` as the run stored them before training."""
+        return self.spark.read.parquet(f"{self.run_dir}/input")
+
     def counted_factors(self) -> DataFrame:
         """``(side, id, features, n)``: the factors and how many ratings each id has been trained on."""
         return self.spark.read.schema(STATE_DDL).parquet(self.final_state()).where("kind = 'f'").select("side", "id", "features", "n")
@@ -95,7 +99,7 @@ class FitResult:
 
         The longest block is what has to run in sequence, however many machines there are.
         """
-        blocks = self.spark.table(ratings_table(self.run_dir)).groupBy("stratum", "row_block").agg(F.count("*").alias("_n"))
+        blocks = self.spark.read.parquet(f"{self.run_dir}/ratings").groupBy("stratum", "row_block").agg(F.count("*").alias("_n"))
         sizes = blocks.groupBy("stratum").agg(F.sum("_n").alias("n_ratings"), F.max("_n").alias("n_longest"))
         times = self.spark.createDataFrame([(*key, self.stats[key]["seconds"]) for key in self.completed], "epoch int, stratum int, seconds double")
         counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ratings", "n_longest")]
@@ -371,7 +375,20 @@ def fit(
             result.completed.append(key)
             seconds = read_note(spark, f"{state_path(run_dir, *key)}/_seconds")
             result.stats[key] = dict(found[key], seconds=float(seconds) if seconds else None)
-    nnz = sum(counts)
+    try:
+        return _train(result, schedule, counts, first_step, trace_epochs, on_divergence, stop_after)
+    finally:
+        # The files stay in the run folder; a resumed run registers them again.
+        spark.sql(f"DROP TABLE IF EXISTS {ratings_table(run_dir)}")
+
+
+def _train(
+    result: FitResult, schedule: list, counts: list[int], first_step: int, trace_epochs: tuple,
+    on_divergence: str, stop_after: tuple | None,
+) -> FitResult:
+    """Run the sub-epochs of ``schedule`` that ``result`` lacks, until a stop condition holds."""
+    spark, run_dir, params = result.spark, result.run_dir, result.params
+    B, nnz = params.num_blocks, sum(counts)
     before = [sum(counts[:s]) for s in range(B)]
 
     prev_deltas = (1e9, 1e9)

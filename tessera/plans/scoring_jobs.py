@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import predicted
-from tessera.operators import fold_in, products, scoring
+from tessera.operators import explanations, fold_in, products, scoring
 from tessera.plans.inputs import clean_ratings, current_vectors
-from tessera.session import load_table
+from tessera.plans.log_jobs import latest_cells
+from tessera.session import checkpointed, load_table
 from tessera.sources.dense import item_matrix_from_lines, user_matrix_from_lines
 from tessera.sources.triples import parse_triple_lines
 
 TOP_K = 10
+#: From this rating on, a user liked the item.
+LIKED = 4.0
 RANK = 4
 LAMBDA = 0.1
 
@@ -92,6 +95,14 @@ def recommend_top_k(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     )
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommended item with the liked item that it resembles most; only a user's newest rating of an item counts."""
+    recommended = checkpointed(recommend_top_k(spark, data_dir).select("user_id", "rank", "item_id"))
+    liked = latest_cells(clean_ratings(spark, data_dir)).where(F.col("rating") >= LIKED).select("user_id", "item_id")
+    items = current_vectors(spark, data_dir).where("side = 'i'").select("id", "features")
+    return explanations.most_similar_liked(recommended, liked, items)
+
+
 def score_dense_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score dense W and H text matrices by their mean squared error on the triples ratings.
 

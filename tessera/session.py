@@ -88,6 +88,20 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         source.close()
 
 
+def move_only_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one part file that a job wrote to ``folder`` to ``target``, then remove ``folder``.
+
+    ``folder`` must be one that the caller made itself.
+    """
+    files, source = _file_system(spark, folder)
+    parts = [s.getPath() for s in files.listStatus(source) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise ValueError(f"{folder} holds {len(parts)} part files, not one")
+    if not files.rename(parts[0], _file_system(spark, target)[1]):
+        raise OSError(f"can't move {parts[0]} to {target}")
+    files.delete(source, True)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

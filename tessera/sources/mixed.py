@@ -1,7 +1,7 @@
-"""One entry point for rating files of either layout, chosen per file by name.
+"""One entry point for rating files of either layout, given or chosen per file by name.
 
-A file whose base name is ``mv_<digits>.txt`` is a per-item dump; every other
-file is a triples CSV.
+By name, a file whose base name is ``mv_<digits>.txt`` is a per-item dump; every
+other file is a triples CSV.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ def is_item_file(file_col: str = "file"):
     return file_base_name(file_col).rlike(ITEM_FILE_NAME_PATTERN)
 
 
-def parse_rating_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line") -> DataFrame:
+def parse_rating_lines(
+    lines: DataFrame, file_col: str = "file", line_col: str = "line", format: str = "auto"
+) -> DataFrame:
     """Valid rating lines of both layouts: ``(file, line_no, user_id, item_id, rating, layout)``."""
-    item_lines = lines.where(is_item_file(file_col))
-    triple_lines = lines.where(~is_item_file(file_col))
+    by_format = {"auto": is_item_file(file_col), "item_files": F.lit(True), "triples": F.lit(False)}
+    if format not in by_format:
+        raise ValueError(f"format must be one of {', '.join(by_format)}")
+    item_lines = lines.where(by_format[format])
+    triple_lines = lines.where(~by_format[format])
     items = parse_item_lines(item_lines, file_col, line_col).select(
         file_col, "line_no", "user_id", "item_id", "rating", F.lit("item_files").alias("layout")
     )
@@ -39,6 +44,6 @@ def quarantine_rating_lines(lines: DataFrame, file_col: str = "file", line_col:
     return item_q.unionByName(triple_q)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under ``path`` with the layout its name implies."""
-    return parse_rating_lines(read_numbered_lines(spark, path, file_col="file"))
+def read_ratings(spark: SparkSession, path: str, format: str = "auto") -> DataFrame:
+    """Read every file under ``path`` as ``'triples'``, as ``'item_files'`` or, with ``'auto'``, by its name."""
+    return parse_rating_lines(read_numbered_lines(spark, path, file_col="file"), format=format)

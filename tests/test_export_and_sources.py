@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.export import transpose_factors, write_model
-from tessera.plans import model_jobs
+from tessera.plans import file_jobs, model_jobs
 from tessera.sources.dense import read_item_matrix, read_user_matrix
 from tessera.sources.mixed import read_ratings
-from tessera.sources.text_lines import read_ordered_lines
+from tessera.sources.text_lines import read_numbered_lines, read_ordered_lines
 from tessera.sources.triples import parse_triple_lines, quarantine_triple_lines
 
 
@@ -96,6 +96,40 @@ def test_reading_files_of_both_layouts(spark, tmp_path):
                    (2, 4, 1.0, "item_files"), (3, 9, 4.0, "triples"), (4, 2, 2.0, "item_files"), (4, 4, 5.0, "item_files")]
 
 
+def test_an_explicit_format_overrides_file_names(spark, tmp_path):
+    (tmp_path / "mv_0000001.txt").write_text("3,9,4\n")
+    as_triples = read_ratings(spark, str(tmp_path), format="triples").first()
+    assert (as_triples.user_id, as_triples.item_id, as_triples.rating, as_triples.layout) == (3, 9, 4.0, "triples")
+    assert read_ratings(spark, str(tmp_path)).first().item_id == 1
+    with pytest.raises(ValueError, match="format"):
+        read_ratings(spark, str(tmp_path), format="csv")
+
+
+def test_matrices_as_single_files(spark, tmp_path):
+    model = model_df(spark, [("u", k, [k / 7, -k / 3]) for k in range(1, 400)] + [("i", 2, [0.5, 0.25])])
+    w, h = tmp_path / "W.csv", tmp_path / "H.csv"
+    write_model(model, str(w), str(h), 2, single_file=True)
+    assert h.read_text() == "0.0,0.5\n0.0,0.25\n"
+    assert [[float(x) for x in line.split(",")] for line in w.read_text().splitlines()] == [[k / 7, -k / 3] for k in range(1, 400)]
+    assert read_user_matrix(spark, str(w)).count() == 399
+    with pytest.raises(FileExistsError):
+        write_model(model, str(w), str(h), 2, single_file=True)
+    assert not [p for p in tmp_path.iterdir() if "parts" in p.name]
+
+
+def test_ingest_writes_its_counts(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 1, "1,2,3"), ("a", 2, " "), ("a", 3, "x")], "file_name string, line_no bigint, line string")
+    file_jobs.ingest_triples(lines, str(tmp_path / "out"))
+    counts = {r.name: r.n for r in spark.read.parquet(str(tmp_path / "out" / "counts")).collect()}
+    assert counts == {"n_valid": 1, "n_quarantined": 1, "n_blank": 1}
+
+
+def test_text_files_are_scanned_once(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\n2\n")
+    plan = read_numbered_lines(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert " text" not in plan and "Relation" in plan
+
+
 def test_line_numbers_across_splits(spark, tmp_path):
     path = tmp_path / "big.txt"
     path.write_text("".join(f"{k}\n" for k in range(1, 200001)))
