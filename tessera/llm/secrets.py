@@ -39,6 +39,48 @@ ALPHABETS = {
 #: Chance that two letters of written language are equal.
 LANGUAGE_REPEATS = 0.065
 _BINS = 400
+SPAN = "struct<start:int,kind:int,end:int,value:string>"
+_BLOCK = 256
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once even where ``use`` needs it in a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """The numbers of the blocks of ``items``, from 0; an empty array has one block."""
+    return F.sequence(F.lit(0), ((F.size(items) - 1) / _BLOCK).cast("int"))
+
+
+def _block(items: Column, number: Column) -> Column:
+    return F.slice(items, number * _BLOCK + 1, F.lit(_BLOCK))
+
+
+def _scan(items: Column, kind: str, step) -> Column:
+    """Array of the values of type ``kind`` that ``step`` keeps while it goes through ``items`` once.
+
+    ``step(state, item)`` gives the next state, an int that starts at 0, whether to keep a value, and the value.
+    Adding to an array copies it, so values are gathered by block: the cost of a
+    long array grows little faster than its length, not with its square.
+    """
+    none = lambda of: F.coalesce(F.lit(None).cast(of), F.array().cast(of))
+
+    def one(done: Column, item: Column) -> Column:
+        state, keep, value = step(done["state"], item)
+        return F.struct(state.alias("state"), F.when(keep, F.array_append(done["kept"], value)).otherwise(done["kept"]).alias("kept"))
+
+    def whole(own: Column) -> Column:
+        def block(done: Column, number: Column) -> Column:
+            start = F.struct(done["state"].alias("state"), none(f"array<{kind}>").alias("kept"))
+            return F.aggregate(_block(own, number), start, one, lambda now: F.struct(
+                now["state"].alias("state"), F.array_append(done["kept"], now["kept"]).alias("kept")
+            ))
+
+        start = F.struct(F.lit(0).alias("state"), none(f"array<array<{kind}>>").alias("kept"))
+        return F.aggregate(_blocks(own), start, block, lambda done: F.flatten(done["kept"]))
+
+    return _bound(items, whole)
 
 
 def _located(text: Column, pattern: str, kind: int, group: int = 0, at_least: int = 0) -> Column:
@@ -48,18 +90,15 @@ def _located(text: Column, pattern: str, kind: int, group: int = 0, at_least: in
     parts = F.arrays_zip(
         F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), values.alias("value")
     )
-    none = F.lit(None).cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    empty = F.coalesce(none, F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
 
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["gap"])
+    def place(at: Column, part: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        kept = F.when(F.length(part["value"]) >= at_least, F.array_append(found["spans"], span)).otherwise(found["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+        return end, F.length(part["value"]) >= at_least, span
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda found: found["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    empty = F.array().cast(f"array<{SPAN}>")
+    return F.when(text.rlike(pattern), _scan(parts, SPAN, place)).otherwise(empty)
 
 
 def _normal_cdf(z: Column) -> Column:
@@ -69,26 +108,31 @@ def _normal_cdf(z: Column) -> Column:
 
 def _tested(value: Column, alphabet: str) -> Column:
     """P-value of ``value`` against written language if it passes as random over ``alphabet``, else null."""
-    k, half = len(alphabet), len(alphabet) // 2
+    k = len(alphabet)
     n = F.length(value).cast("double")
     signs = F.filter(F.split(value, ""), lambda c: c != "")
     counts = F.transform(F.array_distinct(signs), lambda c: n - F.length(F.replace(value, c, F.lit(""))))
     squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-    uniformity = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
 
+    # One walk over the signs' places in the alphabet, counted from its middle, compares each with the one before.
     places = F.transform(signs, lambda c: F.instr(F.lit(alphabet), c) - F.lit((k + 1) / 2))
-    one_less = (F.size(signs) - 1).cast("int")
-    pairs = F.arrays_zip(F.slice(places, F.lit(1), one_less).alias("a"), F.slice(places, F.lit(2), one_less).alias("b"))
-    changes = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.when(p["a"] * p["b"] < 0, 1.0).otherwise(0.0))
-    runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p["a"] * p["b"])
-    serial = products / ((k * k - 1) / 12) / F.sqrt(n - 1)
+    start = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("changes"), F.lit(0.0).alias("products"))
+    walked = F.aggregate(places, start, lambda w, x: F.struct(
+        x.alias("last"), (w["changes"] + F.when(w["last"] * x < 0, 1.0).otherwise(0.0)).alias("changes"),
+        (w["products"] + w["last"] * x).alias("products"),
+    ))
+
+    def judged(found: Column) -> Column:
+        squares, changes, products = found["squares"], found["walked"]["changes"], found["walked"]["products"]
+        uniformity = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+        serial = products / ((k * k - 1) / 12) / F.sqrt(n - 1)
+        equal_pairs = (squares - n) / 2
+        expected = n * (n - 1) / 2 * max(LANGUAGE_REPEATS, 2 / k)
+        p = _normal_cdf((equal_pairs + 0.5 - expected) / F.sqrt(expected))
+        return F.when((uniformity < 4) & (F.abs(runs) < 3.5) & (F.abs(serial) < 3.5), p)
 
-    equal_pairs = (squares - n) / 2
-    expected = n * (n - 1) / 2 * max(LANGUAGE_REPEATS, 2 / k)
-    p = _normal_cdf((equal_pairs + 0.5 - expected) / F.sqrt(expected))
-    random = (uniformity < 4) & (F.abs(runs) < 3.5) & (F.abs(serial) < 3.5)
-    return F.when(random, p)
+    return _bound(F.struct(squares.alias("squares"), walked.alias("walked")), judged)
 
 
 def p_value(value: Column) -> Column:
@@ -146,14 +190,16 @@ def with_secrets(documents: DataFrame, false_share: float = 0.01, name: str = "s
     found = documents.withColumn(name, known)
     if limits:
         limit = F.create_map(*[F.lit(x) for pair in sorted(limits.items()) for x in pair])
-        strings = F.filter(
-            _located(text, CANDIDATE, 3),
-            lambda s: F.coalesce(_bin(p_value(s["value"])) >= F.element_at(limit, _length_class(s["value"])), F.lit(False)),
-        )
-        new = F.filter(
-            strings, lambda s: ~F.exists(name, lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"]))
-        )
-        found = found.withColumn(name, F.concat(name, new))
+        strings = _located(text, CANDIDATE, 3)
+
+        def uncovered(reach: Column, s: Column) -> tuple[Column, Column, Column]:
+            known = s["kind"] < 3
+            return F.when(known, F.greatest(reach, s["end"])).otherwise(reach), known | (s["end"] > reach), s
+
+        # Sorted by start, then kind: a string comes after every known pattern that could hold it.
+        spans = F.when(F.size(strings) > 0, _scan(F.array_sort(F.concat(name, strings)), SPAN, uncovered)).otherwise(F.col(name))
+        random = lambda s: F.coalesce(_bin(p_value(s["value"])) >= F.element_at(limit, _length_class(s["value"])), F.lit(False))
+        found = found.withColumn(name, F.filter(spans, lambda s: (s["kind"] < 3) | random(s)))
     return found.withColumn(name, F.array_sort(name))
 
 
@@ -177,14 +223,18 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
     text = F.coalesce("text", F.lit(""))
 
-    def cut(done: Column, s: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        piece = F.when(s["start"] >= done["at"], F.concat(before, F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], piece).alias("out"))
+    def gap(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        return F.greatest(at, s["end"]), s["start"] >= at, F.struct(at.alias("start"), s["start"].alias("end"))
 
-    clean = F.aggregate(
-        "_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
+    def joined(gaps: Column) -> Column:
+        # A place in a text is found by counting from its start, so each block of gaps takes its stretch of text first.
+        first, last = gaps[0]["start"], F.element_at(gaps, -1)["end"]
+        cut = lambda part: F.transform(gaps, lambda g: F.substring(part, g["start"] - first + 1, g["end"] - g["start"]))
+        return _bound(F.substring(text, first + 1, last - first), lambda part: F.array_join(cut(part), mark))
+
+    gaps = _scan(F.col("_secrets"), "struct<start:int,end:int>", gap)
+    pieces = _bound(gaps, lambda own: F.transform(_blocks(own), lambda k: _bound(_block(own, k), joined)))
+    rest = F.substring(text, F.array_max(F.transform("_secrets", lambda s: s["end"])) + 1, F.length(text))
+    clean = F.array_join(F.concat(pieces, F.array(rest)), mark)
     found = with_secrets(documents, name="_secrets")
     return found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).drop("_secrets")
