@@ -2,22 +2,27 @@
 
 Ratings of stratum ``s`` are keyed by their row block ``r``; user factor rows by
 their row block and item factor rows by ``(col_block - s) mod B``, so block
-``(r, (r+s) mod B)`` meets exactly its own users and items in one cogroup. Each
-group runs sequential SGD in Arrow/NumPy-backed Python and returns all of its
-factor rows (touched or not), one statistics row and, optionally, a trace row
-per rating. Ratings that depend on no other of their level are updated as one array. The factor state thus moves ``(m + n)·k`` values per sub-epoch, not
-one vector per rating.
+``(r, (r+s) mod B)`` meets exactly its own users and items in one group. A group's
+factor rows come first, then its ratings, a batch at a time, so a task holds the
+vectors of one block but never its ratings. It returns all of its factor rows
+(touched or not), one statistics row and, optionally, a trace row per rating.
 
 Update rule for a rating ``v`` of user vector ``w`` and item vector ``h``::
 
     e = v - w·h;  loss += e² if v != 0
     w -= eps·(-2e·h + 2λ/N_u·w);  h -= eps·(-2e·w + 2λ/N_i·h)   (both from the old w, h)
     eps = (100 + step)^-β,  step = step0 + position in the block
+
+The order of a block's ratings counts only among those that share a user or an item.
+They are therefore stored by dependency level: a rating's level is one more than the
+highest level among the earlier ratings of its user and its item. Updating level by level
+gives exactly the vectors of updating in rating order, and one level can be updated as an array.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +47,16 @@ STATE_COLUMNS = list(_ARROW_TYPES)
 
 #: Updating one level as an array takes about as long as updating this many ratings one by one.
 WIDE_LEVEL = 8
+#: Ratings updated one by one are taken from the arrays so many at a time.
+SINGLE_ROWS = 1 << 16
+#: Ratings in one stored row, and state rows in one returned batch.
+PACK_ROWS = 1 << 10
+STATE_ROWS = 1 << 16
+
+LEVELS_DDL = "block int, user int, item int, rating double, event_id bigint, position bigint, level int"
+#: Lists of numbers in a packed row, as bytes: Spark copies those as a whole.
+PACKED = {"users": np.int32, "items": np.int32, "ratings": np.float64, "positions": np.int32, "event_ids": np.int64, "widths": np.int32}
+PACKS_DDL = "block int, pack bigint, n int, " + ", ".join(f"{name} binary" for name in PACKED)
 
 
 @dataclass(frozen=True)
@@ -122,112 +137,181 @@ def _dots(w: np.ndarray, h: np.ndarray) -> np.ndarray:
     return out
 
 
+class Block:
+    """The vectors of one block's users and items while its ratings are gone through."""
+
+    def __init__(self, cfg: SubEpoch, factors: pa.Table):
+        sides = np.asarray(factors.column("side").to_numpy(zero_copy_only=False))
+        self.cfg = cfg
+        self.u_ids, self.u_blk, self.u_n, self.w0, self.rank_u = _side(factors, sides == "u")
+        self.i_ids, self.i_blk, self.i_n, self.h0, self.rank_i = _side(factors, sides == "i")
+        self.w, self.h = self.w0.copy(), self.h0.copy()
+        self.cu = 2.0 * cfg.lam / self.u_n.astype(np.float64)
+        self.ci = 2.0 * cfg.lam / self.i_n.astype(np.float64)
+        self.loss, self.n_updates = 0.0, 0
+
+    def train(self, users: np.ndarray, items: np.ndarray, values: np.ndarray, positions: np.ndarray, widths: np.ndarray) -> pa.Table | None:
+        """Update the vectors by ratings that are ordered by level, ``widths`` of them in each; returns trace rows if wanted.
+
+        ``users`` and ``items`` are places in the ascending ids of the block.
+        """
+        w1, h1, cu, ci, trace = self.w, self.h, self.cu, self.ci, self.cfg.trace
+        n, rank = len(users), max(self.rank_u, self.rank_i)
+        steps = self.cfg.step0 + positions.astype(np.int64)
+        eps_all = np.power(100.0 + steps.astype(np.float64), -self.cfg.beta)
+        residuals = np.zeros(n)
+        w_after, h_after = (np.zeros((n, rank)), np.zeros((n, rank))) if trace else (None, None)
+
+        # Levels are wide at first and thin out to the ratings of the busiest user or item, so one switch suffices.
+        gains = np.cumsum(widths.astype(np.int64) - WIDE_LEVEL)
+        wide = int(np.argmax(gains)) + 1 if len(gains) and gains.max() > 0 else 0
+        bounds = [0, *np.cumsum(widths[:wide], dtype=np.int64).tolist()]
+        for first, last in zip(bounds, bounds[1:]):
+            rows, cols = users[first:last], items[first:last]
+            w, h = w1[rows], h1[cols]
+            e = values[first:last] - _dots(w, h)
+            m, eps = (-2.0 * e)[:, None], eps_all[first:last, None]
+            w1[rows] = nw = w - eps * (m * h + cu[rows][:, None] * w)
+            h1[cols] = nh = h - eps * (m * w + ci[cols][:, None] * h)
+            residuals[first:last] = e
+            if trace:
+                w_after[first:last], h_after[first:last] = nw, nh
+
+        for first in range(bounds[-1], n, SINGLE_ROWS):
+            at = slice(first, min(n, first + SINGLE_ROWS))
+            rows, u_at = np.unique(users[at], return_inverse=True)
+            cols, i_at = np.unique(items[at], return_inverse=True)
+            W, H, met = w1[rows].tolist(), h1[cols].tolist(), []
+            eps = eps_all[at]
+            keep_w, keep_h = 1.0 - eps * cu[users[at]], 1.0 - eps * ci[items[at]]
+            single = (x.tolist() for x in (u_at, i_at, values[at], 2.0 * eps, keep_w, keep_h))
+            for t, (u, i, v, twice, kw, kh) in enumerate(zip(*single), first):
+                w = W[u]
+                h = H[i]
+                e = v - math.sumprod(w, h)
+                g = twice * e
+                W[u] = nw = [kw * a + g * b for a, b in zip(w, h)]
+                H[i] = nh = [g * a + kh * b for a, b in zip(w, h)]
+                met.append(e)
+                if trace:
+                    w_after[t], h_after[t] = nw, nh
+            w1[rows], h1[cols], residuals[at] = W, H, met
+
+        met = residuals[values != 0.0]
+        self.loss = float(np.cumsum(np.concatenate([[self.loss], met * met]))[-1])  # the same however the ratings are batched
+        self.n_updates += n
+        if not trace:
+            return None
+        return _table(n, {
+            "kind": ["t"] * n, "stratum": np.full(n, self.cfg.stratum, np.int32), "step": steps, "epsilon": eps_all,
+            "residual": residuals, "w_after": _vectors(w_after, n, rank), "h_after": _vectors(h_after, n, rank),
+            "row_block": np.full(n, self.row_block(), np.int32),
+        })
+
+    def row_block(self) -> int:
+        return int(self.u_blk[0]) if len(self.u_ids) else -1
+
+    def state(self) -> Iterator[pa.Table]:
+        """The factor rows, some at a time, and the statistics row."""
+        nonfinite = int((~np.isfinite(self.w)).sum() + (~np.isfinite(self.h)).sum()) + (0 if math.isfinite(self.loss) else 1)
+        moved = []
+        for side, ids, blk, counts, old, new, rank in (
+            ("u", self.u_ids, self.u_blk, self.u_n, self.w0, self.w, self.rank_u),
+            ("i", self.i_ids, self.i_blk, self.i_n, self.h0, self.h, self.rank_i),
+        ):
+            away = ((new - old) ** 2).sum(axis=1)
+            moved.append(float(away.sum()))
+            for first in range(0, len(ids), STATE_ROWS):
+                at = slice(first, first + STATE_ROWS)
+                n = len(ids[at])
+                yield _table(n, {
+                    "kind": ["f"] * n, "side": [side] * n, "id": ids[at].astype(np.int64), "blk": blk[at].astype(np.int32),
+                    "n": counts[at].astype(np.int64), "features": _vectors(new[at], n, rank), "moved": away[at],
+                })
+        yield _table(1, {
+            "kind": ["s"], "epoch": [self.cfg.epoch], "stratum": [self.cfg.stratum], "loss": [self.loss], "n_updates": [self.n_updates],
+            "row_block": [self.row_block()], "n_nonfinite": [nonfinite], "delta_w": [moved[0]], "delta_h": [moved[1]],
+        })
+
+
 def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
-    """Sequential SGD over one block; returns factor rows, a stats row and optional trace rows."""
+    """Sequential SGD over one block held in memory; returns factor rows and a statistics row."""
     ratings = _or_empty(ratings, _RATING_TYPES)
-    factors = _or_empty(factors, _FACTOR_TYPES)
-    sides = np.asarray(factors.column("side").to_numpy(zero_copy_only=False))
-    u_ids, u_blk, u_n, w0, rank_u = _side(factors, sides == "u")
-    i_ids, i_blk, i_n, h0, rank_i = _side(factors, sides == "i")
-    rank = max(rank_u, rank_i)
-
-    nr = ratings.num_rows
-    users = ratings.column("user_id").to_numpy()
-    items = ratings.column("item_id").to_numpy()
-    values = ratings.column("rating").to_numpy()
-    tie = ratings.column("event_id").to_numpy() if "event_id" in ratings.column_names else np.zeros(nr, np.int64)
+    block = Block(cfg, _or_empty(factors, _FACTOR_TYPES))
+    users, items, values, tie = (ratings.column(c).to_numpy() for c in ("user_id", "item_id", "rating", "event_id"))
     order = np.lexsort((tie, values, items, users))
-    users, items, values, tie = users[order], items[order], values[order], tie[order]
-    uloc = np.searchsorted(u_ids, users)
-    iloc = np.searchsorted(i_ids, items)
-
-    cu = 2.0 * cfg.lam / u_n.astype(np.float64)
-    ci = 2.0 * cfg.lam / i_n.astype(np.float64)
-    steps = cfg.step0 + np.arange(nr, dtype=np.int64)
-    eps_all = np.power(100.0 + steps.astype(np.float64), -cfg.beta)
-    trace = cfg.trace
-    residuals = np.zeros(nr)
-    w_after, h_after = (np.zeros((nr, rank)), np.zeros((nr, rank))) if trace else (None, None)
-    members, bounds = dependency_levels(uloc.tolist(), iloc.tolist(), len(u_ids), len(i_ids))
-
-    # Levels are wide at first and thin out to the ratings of the busiest user or item, so one switch suffices.
-    gains = np.cumsum(np.diff(bounds) - WIDE_LEVEL)
-    wide = int(np.argmax(gains)) + 1 if len(gains) and gains.max() > 0 else 0
-    w1, h1 = w0.copy(), h0.copy()
-    for first, last in zip(bounds[:wide], bounds[1 : wide + 1]):
-        at = members[first:last]
-        rows, cols = uloc[at], iloc[at]
-        w, h = w1[rows], h1[cols]
-        e = values[at] - _dots(w, h)
-        m, eps = (-2.0 * e)[:, None], eps_all[at][:, None]
-        w1[rows] = nw = w - eps * (m * h + cu[rows][:, None] * w)
-        h1[cols] = nh = h - eps * (m * w + ci[cols][:, None] * h)
-        residuals[at] = e
-        if trace:
-            w_after[at], h_after[at] = nw, nh
-
-    W, H = w1.tolist(), h1.tolist()
-    at = members[bounds[wide] :]
-    single = (x.tolist() for x in (at, uloc[at], iloc[at], values[at], eps_all[at], cu[uloc[at]], ci[iloc[at]]))
-    for t, u, i, v, eps, au, ai in zip(*single):
-        w = W[u]
-        h = H[i]
-        d = 0.0
-        for a, b in zip(w, h):
-            d += a * b
-        e = v - d
-        m = -2.0 * e
-        W[u] = nw = [a - eps * (m * b + au * a) for a, b in zip(w, h)]
-        H[i] = nh = [b - eps * (m * a + ai * b) for a, b in zip(w, h)]
-        residuals[t] = e
-        if trace:
-            w_after[t], h_after[t] = nw, nh
-    met = residuals[values != 0.0]
-    loss = float(np.cumsum(met * met)[-1]) if len(met) else 0.0  # summed in rating order
-
-    w1 = np.asarray(W, dtype=np.float64).reshape(len(u_ids), rank_u)
-    h1 = np.asarray(H, dtype=np.float64).reshape(len(i_ids), rank_i)
-    nonfinite = int((~np.isfinite(w1)).sum() + (~np.isfinite(h1)).sum()) + (0 if math.isfinite(loss) else 1)
-
-    nu, ni = len(u_ids), len(i_ids)
-    moved_w = ((w1 - w0) ** 2).sum(axis=1)
-    moved_h = ((h1 - h0) ** 2).sum(axis=1)
-    parts = [
-        _table(nu + ni, {
-            "kind": ["f"] * (nu + ni),
-            "side": ["u"] * nu + ["i"] * ni,
-            "id": np.concatenate([u_ids, i_ids]).astype(np.int64),
-            "blk": np.concatenate([u_blk, i_blk]).astype(np.int32),
-            "n": np.concatenate([u_n, i_n]).astype(np.int64),
-            "features": pa.concat_arrays([_vectors(w1, nu, rank_u), _vectors(h1, ni, rank_i)]),
-            "moved": np.concatenate([moved_w, moved_h]),
-        }),
-        _table(1, {
-            "kind": ["s"], "epoch": [cfg.epoch], "stratum": [cfg.stratum], "loss": [loss], "n_updates": [nr],
-            "row_block": [int(u_blk[0]) if nu else (int(ratings.column("row_block")[0].as_py()) if nr else -1)],
-            "n_nonfinite": [nonfinite], "delta_w": [float(moved_w.sum())], "delta_h": [float(moved_h.sum())],
-        }),
-    ]
-    if trace and nr:
-        row_block = ratings.column("row_block").to_numpy()[order].astype(np.int32)
-        parts.append(_table(nr, {
-            "kind": ["t"] * nr,
-            "event_id": tie.astype(np.int64),
-            "stratum": np.full(nr, cfg.stratum, np.int32),
-            "row_block": row_block,
-            "step": steps,
-            "epsilon": eps_all,
-            "residual": residuals,
-            "w_after": _vectors(w_after, nr, rank),
-            "h_after": _vectors(h_after, nr, rank),
-        }))
-    return pa.concat_tables(parts)
+    users, items, values = np.searchsorted(block.u_ids, users[order]), np.searchsorted(block.i_ids, items[order]), values[order]
+    members, bounds = dependency_levels(users.tolist(), items.tolist(), len(block.u_ids), len(block.i_ids))
+    block.train(users[members], items[members], values[members], members, np.diff(bounds))
+    return pa.concat_tables(block.state())
 
 
-def block_kernel(cfg: SubEpoch):
-    """The cogroup function for ``applyInArrow``."""
+def number_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each rating's ``position`` in its block and its dependency ``level``.
 
-    def kernel(ratings: pa.Table, factors: pa.Table) -> pa.Table:
-        return run_block(cfg, ratings, factors)
+    The ratings come by block and in rating order, so all of a user's ratings follow each other and
+    only the levels of the block's items are held.
+    """
+    block = user = None
+    level, position, reached = 0, 0, {}
+    for batch in batches:
+        levels, positions = [], []
+        for b, u, i in zip(*(batch.column(c).to_pylist() for c in ("block", "user", "item"))):
+            if b != block:
+                block, user, position, reached = b, None, 0, {}
+            if u != user:
+                user, level = u, 0
+            earlier = reached.get(i, 0)
+            reached[i] = level = (level if level > earlier else earlier) + 1
+            levels.append(level)
+            positions.append(position)
+            position += 1
+        columns = [*batch.columns, pa.array(positions, pa.int64()), pa.array(levels, pa.int32())]
+        yield pa.record_batch(columns, [*batch.schema.names, "position", "level"])
+
+
+def pack_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ratings that come by block and level, many to a row; ``pack`` numbers the rows of a block in order."""
+    packs = 0
+    for batch in batches:
+        blocks, levels = (batch.column(c).to_numpy() for c in ("block", "level"))
+        numbers = [batch.column(c).to_numpy() for c in ("user", "item", "rating", "position", "event_id")]
+        cuts = np.union1d(np.arange(0, len(blocks), PACK_ROWS), np.flatnonzero(np.diff(blocks)) + 1).astype(np.int64).tolist()
+        rows = []
+        for first, last in zip(cuts, [*cuts[1:], len(blocks)]):
+            # A level that goes on in the next row is cut here, which its ratings allow.
+            widths = np.diff(np.flatnonzero(np.diff(levels[first:last], prepend=-1, append=-1)))
+            lists = [*(x[first:last] for x in numbers), widths]
+            packed = {name: x.astype(kind).tobytes() for (name, kind), x in zip(PACKED.items(), lists)}
+            rows.append({"block": int(blocks[first]), "pack": packs, "n": last - first, **packed})
+            packs += 1
+        types = [("block", pa.int32()), ("pack", pa.int64()), ("n", pa.int32()), *((name, pa.binary()) for name in PACKED)]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
+
+
+def block_kernel(cfg: SubEpoch):
+    """Trains one group: its factor rows, without a ``pack``, and then its packed ratings in order."""
+
+    def flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column(name).to_pylist()), PACKED[name])
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors, block = [], None
+        for batch in batches:
+            known = batch.num_rows - batch.column("pack").null_count
+            if known < batch.num_rows:
+                factors.append(batch.slice(0, batch.num_rows - known).select(list(_FACTOR_TYPES)))
+            if not known:
+                continue
+            if block is None:
+                block, factors = Block(cfg, pa.Table.from_batches(factors)), []
+            batch = batch.slice(batch.num_rows - known)
+            trace = block.train(*(flat(batch, c) for c in ("users", "items", "ratings", "positions", "widths")))
+            if trace is not None:
+                at = trace.schema.get_field_index("event_id")
+                yield from trace.set_column(at, "event_id", pa.array(flat(batch, "event_ids"), pa.int64())).to_batches()
+        block = block or Block(cfg, pa.Table.from_batches(factors))
+        for table in block.state():
+            yield from table.to_batches()
 
     return kernel

@@ -7,7 +7,8 @@ A run lives in one folder of the shared checkpoint file system:
 * ``ratings/stratum=s`` – the blocked ratings as an external table partitioned
   by stratum and bucketed by block, so each sub-epoch scans only its own stratum
   and every block's ratings reach their task without a shuffle: across the
-  whole run only the factor rows move between tasks;
+  whole run only the factor rows move between tasks. They are stored in the order of
+  their updates, many to a row, so that no sub-epoch has to order them again;
 * ``state/e0`` – the starting factors with each id's block and degree;
 * ``state/e<epoch>_s<stratum>`` – the factor state written by each sub-epoch,
   with one statistics row per block, optional trace rows, and its duration in the
@@ -33,10 +34,10 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.vectors import seeded_vector
 from tessera.operators.blocking import blocked_sides
-from tessera.operators.sgd import STATE_DDL, SubEpoch, block_kernel
+from tessera.operators.sgd import LEVELS_DDL, PACKED, PACKS_DDL, STATE_DDL, SubEpoch, block_kernel, number_levels, pack_ratings
 from tessera.session import new_work_dir, read_note, ship_package, write_note
 
-RATINGS_DDL = "user_id bigint, item_id bigint, rating double, event_id bigint, row_block int, col_block int"
+RATINGS_COLUMNS = {"row_block": "int", "slot": "int", "pack": "bigint", "n": "int", **dict.fromkeys(PACKED, "binary")}
 STATS_COLUMNS = ["epoch", "stratum", "loss", "n_updates", "n_nonfinite", "delta_w", "delta_h"]
 
 
@@ -99,7 +100,7 @@ class FitResult:
 
         The longest block is what has to run in sequence, however many machines there are.
         """
-        blocks = self.spark.read.parquet(f"{self.run_dir}/ratings").groupBy("stratum", "row_block").agg(F.count("*").alias("_n"))
+        blocks = self.spark.read.parquet(f"{self.run_dir}/ratings").groupBy("stratum", "row_block").agg(F.sum("n").alias("_n"))
         sizes = blocks.groupBy("stratum").agg(F.sum("_n").alias("n_ratings"), F.max("_n").alias("n_longest"))
         times = self.spark.createDataFrame([(*key, self.stats[key]["seconds"]) for key in self.completed], "epoch int, stratum int, seconds double")
         counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_ratings", "n_longest")]
@@ -171,7 +172,8 @@ def _prepare(
     # the ratings, and the input may be a costly cleaning of a raw log.
     ratings.select("user_id", "item_id", "rating", "event_id").write.mode("overwrite").parquet(f"{run_dir}/input")
     ratings = spark.read.parquet(f"{run_dir}/input")
-    sides = blocked_sides(ratings, B).select("side", "id", "blk", "n")
+    numbered = blocked_sides(ratings, B)
+    sides = numbered.select("side", "id", "blk", "n")
     seeded = seeded_vector(params.seed, F.col("side"), F.col("id"), params.rank)
     if initial is None:
         start = seeded
@@ -185,14 +187,22 @@ def _prepare(
     init_path = state_path(run_dir, 0, 0)
     init_state.write.mode("overwrite").parquet(init_path)
 
-    written = spark.read.schema(STATE_DDL).parquet(init_path)
-    u = written.where(F.col("side") == "u").select(F.col("id").alias("user_id"), F.col("blk").alias("row_block"))
-    i = written.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"))
-    blocked = ratings.join(u, "user_id").join(i, "item_id").withColumn(
-        "stratum", F.pmod(F.col("col_block") - F.col("row_block"), F.lit(B)).cast("int")
+    # An id's place among the ascending ids of its block.
+    place = F.when(F.col("side") == "u", F.expr(f"idx div {B}")).otherwise(F.expr(f"idx - (blk * n_ids + {B - 1}) div {B}")).cast("int")
+    u = numbered.where(F.col("side") == "u").select(F.col("id").alias("user_id"), F.col("blk").alias("row_block"), place.alias("user"))
+    i = numbered.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"), place.alias("item"))
+    blocked = ratings.join(u, "user_id").join(i, "item_id").select(
+        (F.col("row_block") * F.lit(B) + F.col("col_block")).alias("block"), "user", "item", "rating", "event_id"
+    )
+    ship_package(spark)
+    in_order = blocked.repartitionById(B * B, "block").sortWithinPartitions("block", "user", "item", "rating", "event_id")
+    by_level = in_order.mapInArrow(number_levels, LEVELS_DDL).sortWithinPartitions("block", "level", "position")
+    row, col = F.expr(f"block div {B}").cast("int"), F.col("block") % F.lit(B)
+    packs = by_level.mapInArrow(pack_ratings, PACKS_DDL).withColumn("row_block", row).withColumn(
+        "stratum", F.pmod(col - F.col("row_block"), F.lit(B)).cast("int")
     ).withColumn("slot", block_slot("row_block", B))
     (
-        blocked.select("user_id", "item_id", "rating", "event_id", "row_block", "col_block", "slot", "stratum")
+        packs.select(*RATINGS_COLUMNS, "stratum")
         .write.mode("overwrite")
         .partitionBy("stratum")
         .bucketBy(B, "slot")
@@ -243,19 +253,19 @@ def _register_ratings(spark: SparkSession, run_dir: str, B: int) -> None:
     name = ratings_table(run_dir)
     if spark.catalog.tableExists(name):
         return
+    columns = ", ".join(f"{column} {kind}" for column, kind in RATINGS_COLUMNS.items())
     spark.sql(
-        f"CREATE TABLE {name} (user_id BIGINT, item_id BIGINT, rating DOUBLE, event_id BIGINT, row_block INT, "
-        f"col_block INT, slot INT, stratum INT) USING parquet PARTITIONED BY (stratum) "
+        f"CREATE TABLE {name} ({columns}, stratum INT) USING parquet PARTITIONED BY (stratum) "
         f"CLUSTERED BY (slot) INTO {B} BUCKETS LOCATION '{run_dir}/ratings'"
     )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def _stratum_counts(spark: SparkSession, run_dir: str, B: int) -> list[int]:
-    rows = spark.table(ratings_table(run_dir)).groupBy("stratum").count().collect()
+    rows = spark.table(ratings_table(run_dir)).groupBy("stratum").agg(F.sum("n").alias("n")).collect()
     counts = [0] * B
     for r in rows:
-        counts[int(r["stratum"])] = int(r["count"])
+        counts[int(r["stratum"])] = int(r["n"])
     return counts
 
 
@@ -296,17 +306,18 @@ def run_sub_epoch(
     ship_package(spark)
     cfg = SubEpoch(epoch=epoch, stratum=stratum, num_blocks=B, step0=step0, beta=params.beta,
                    lam=params.lam, trace=trace)
-    ratings = _stratum_ratings(spark, run_dir, stratum)
+    columns = ["slot", "pack", "users", "items", "ratings", "positions", "widths", *(["event_ids"] if trace else [])]
+    ratings = _stratum_ratings(spark, run_dir, stratum).select(*columns)
     factors = spark.read.schema(STATE_DDL).parquet(prev_state).where(F.col("kind") == "f")
     key = F.when(F.col("side") == "u", F.col("blk")).otherwise(F.pmod(F.col("blk") - F.lit(stratum), F.lit(B)))
     factors = factors.select("side", "id", "blk", "n", "features", key.cast("int").alias("key")).withColumn(
         "slot", block_slot("key", B)
     )
-    # The ratings are read bucketed by slot (block r in bucket r); hash-partitioning the factor rows on
-    # the same slot values meets them there, so only the factor rows are shuffled.
-    left = ratings.groupBy("slot")
-    right = factors.repartition(B, "slot").groupBy("slot")
-    out = left.cogroup(right).applyInArrow(block_kernel(cfg), STATE_DDL)
+    # The ratings are read bucketed by slot (block r in bucket r). The factor rows are hash-partitioned on the
+    # same slot values, so their union is partitioned by slot already and only the factor rows are shuffled.
+    both = factors.drop("key").repartition(B, "slot").unionByName(ratings, allowMissingColumns=True)
+    ordered = both.repartition(B, "slot").sortWithinPartitions("slot", F.asc_nulls_first("pack"))
+    out = ordered.groupBy("slot").applyInArrow(block_kernel(cfg), STATE_DDL)
     obs = Observation(f"sub_epoch_{epoch}_{stratum}")
     per_block = F.struct("row_block", *SUMMED)
     observed = out.observe(obs, F.collect_list(F.when(F.col("kind") == "s", per_block)).alias("blocks"))

@@ -1,12 +1,15 @@
 """DSGD training: hand-worked values, a brute-force reference, resumption and input-order independence."""
 
 import math
+import weakref
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.dsgd_reference import mse, train as reference_train
 from tessera.operators.scoring import reconstruction_error
+from tessera.operators.sgd import SubEpoch, block_kernel, number_levels, pack_ratings
 from tessera.operators.training import TrainingDiverged, TrainingParams, convergence, factor_state, fit, state_path
 from tessera.plans.inputs import clean_ratings
 
@@ -173,3 +176,35 @@ def test_flagship_figures(spark, sf0001):
     assert row["n"] == 5382
     assert row["mse_before"] == pytest.approx(6.677760, abs=1e-6)
     assert row["mse_after"] == pytest.approx(1.806141, abs=1e-6)
+
+
+def test_a_task_never_holds_all_ratings_of_its_block():
+    rows = [(u, i, float((u * i) % 5 + 1), u * 100 + i) for u in range(300) for i in range(100)]
+    columns = [pa.array([0] * len(rows), pa.int32()), *(pa.array([r[c] for r in rows], t) for c, t in enumerate(
+        (pa.int32(), pa.int32(), pa.float64(), pa.int64())))]
+    in_order = pa.table(columns, ["block", "user", "item", "rating", "event_id"]).to_batches(max_chunksize=1000)
+    by_level = pa.Table.from_batches(number_levels(iter(in_order))).sort_by([("level", "ascending"), ("position", "ascending")])
+    packs = pa.Table.from_batches(pack_ratings(iter(by_level.to_batches(max_chunksize=1000)))).to_pylist()
+    ids = [("u", u) for u in range(300)] + [("i", i) for i in range(100)]
+    factors = pa.table({"side": [s for s, _ in ids], "id": [i for _, i in ids], "blk": pa.array([0] * 400, pa.int32()),
+                        "n": [100] * 300 + [300] * 100, "features": [[0.5, 0.25]] * 400})
+    handed, most = [], 0
+
+    def arriving():
+        nonlocal most
+        yield factors.append_column("pack", pa.nulls(400, pa.int64())).combine_chunks().to_batches()[0]
+        for pack in packs:
+            batch = pa.RecordBatch.from_pylist([pack])
+            handed.append(weakref.ref(batch))
+            most = max(most, sum(known() is not None for known in handed))
+            yield batch
+            del batch
+
+    out = pa.Table.from_batches(block_kernel(SubEpoch(1, 0, 1, 0, 0.6, 0.1))(arriving())).to_pylist()
+    assert len(packs) == 30 and most <= 2
+    start = {(s, i): [0.5, 0.25] for s, i in ids}
+    W, H, history = reference_train(rows, 2, 1, 1, 0.6, 0.1, initial=start)
+    got = {(r["side"], r["id"]): r["features"] for r in out if r["kind"] == "f"}
+    assert all(got[("u", u)] == pytest.approx(v, rel=1e-9) for u, v in W.items())
+    assert all(got[("i", i)] == pytest.approx(v, rel=1e-9) for i, v in H.items())
+    assert [(r["n_updates"], r["loss"]) for r in out if r["kind"] == "s"] == [(30000, pytest.approx(history[0][2], rel=1e-9))]
