@@ -17,6 +17,10 @@ The order of a block's ratings counts only among those that share a user or an i
 They are therefore stored by dependency level: a rating's level is one more than the
 highest level among the earlier ratings of its user and its item. Updating level by level
 gives exactly the vectors of updating in rating order, and one level can be updated as an array.
+
+An item with a large share of the ratings would make all levels thin. As users go through their
+items in ascending order, no rating depends on one of a later item. So such an item gets levels
+of its own, after those of all earlier items and before those of all later ones.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STATE_DDL = (
     "kind string, side string, id bigint, blk int, n bigint, features array<double>, moved double, "
@@ -47,15 +52,20 @@ STATE_COLUMNS = list(_ARROW_TYPES)
 
 #: Updating one level as an array takes about as long as updating this many ratings one by one.
 WIDE_LEVEL = 8
-#: Ratings updated one by one are taken from the arrays so many at a time.
+#: Ratings updated one by one are taken from the arrays so many at a time; setting that up takes as long as so many updates.
 SINGLE_ROWS = 1 << 16
-#: Ratings in one stored row, and state rows in one returned batch.
-PACK_ROWS = 1 << 10
+SINGLE_START = 64
+#: Ratings in one stored row. Spark hands on up to 10,000 rows at once, so this bounds the memory of a task.
+PACK_ROWS = 1 << 7
+#: Stored rows that are trained on at a time, and state rows in one returned batch.
+TRAINED_PACKS = 1 << 11
 STATE_ROWS = 1 << 16
+#: Levels of later items come after those of earlier ones by this distance.
+ITEM_STEP = 1 << 40
 
-LEVELS_DDL = "block int, user int, item int, rating double, event_id bigint, position bigint, level int"
+LEVELS_DDL = "block int, user int, item int, rating double, event_id bigint, position bigint, level bigint"
 #: Lists of numbers in a packed row, as bytes: Spark copies those as a whole.
-PACKED = {"users": np.int32, "items": np.int32, "ratings": np.float64, "positions": np.int32, "event_ids": np.int64, "widths": np.int32}
+PACKED = {"users": np.int32, "items": np.int32, "ratings": np.float64, "positions": np.int32, "event_ids": np.int64, "levels": np.int64}
 PACKS_DDL = "block int, pack bigint, n int, " + ", ".join(f"{name} binary" for name in PACKED)
 
 
@@ -141,17 +151,17 @@ class Block:
     """The vectors of one block's users and items while its ratings are gone through."""
 
     def __init__(self, cfg: SubEpoch, factors: pa.Table):
-        sides = np.asarray(factors.column("side").to_numpy(zero_copy_only=False))
+        is_user = pc.equal(factors.column("side"), "u").to_numpy()
         self.cfg = cfg
-        self.u_ids, self.u_blk, self.u_n, self.w0, self.rank_u = _side(factors, sides == "u")
-        self.i_ids, self.i_blk, self.i_n, self.h0, self.rank_i = _side(factors, sides == "i")
+        self.u_ids, self.u_blk, self.u_n, self.w0, self.rank_u = _side(factors, is_user)
+        self.i_ids, self.i_blk, self.i_n, self.h0, self.rank_i = _side(factors, ~is_user)
         self.w, self.h = self.w0.copy(), self.h0.copy()
         self.cu = 2.0 * cfg.lam / self.u_n.astype(np.float64)
         self.ci = 2.0 * cfg.lam / self.i_n.astype(np.float64)
         self.loss, self.n_updates = 0.0, 0
 
-    def train(self, users: np.ndarray, items: np.ndarray, values: np.ndarray, positions: np.ndarray, widths: np.ndarray) -> pa.Table | None:
-        """Update the vectors by ratings that are ordered by level, ``widths`` of them in each; returns trace rows if wanted.
+    def train(self, users: np.ndarray, items: np.ndarray, values: np.ndarray, positions: np.ndarray, levels: np.ndarray) -> pa.Table | None:
+        """Update the vectors by ratings that are ordered by level; returns trace rows if wanted.
 
         ``users`` and ``items`` are places in the ascending ids of the block.
         """
@@ -162,30 +172,25 @@ class Block:
         residuals = np.zeros(n)
         w_after, h_after = (np.zeros((n, rank)), np.zeros((n, rank))) if trace else (None, None)
 
-        # Levels are wide at first and thin out to the ratings of the busiest user or item, so one switch suffices.
-        gains = np.cumsum(widths.astype(np.int64) - WIDE_LEVEL)
-        wide = int(np.argmax(gains)) + 1 if len(gains) and gains.max() > 0 else 0
-        bounds = [0, *np.cumsum(widths[:wide], dtype=np.int64).tolist()]
-        for first, last in zip(bounds, bounds[1:]):
-            rows, cols = users[first:last], items[first:last]
+        def as_array(at: slice) -> None:
+            rows, cols = users[at], items[at]
             w, h = w1[rows], h1[cols]
-            e = values[first:last] - _dots(w, h)
-            m, eps = (-2.0 * e)[:, None], eps_all[first:last, None]
+            e = values[at] - _dots(w, h)
+            m, eps = (-2.0 * e)[:, None], eps_all[at, None]
             w1[rows] = nw = w - eps * (m * h + cu[rows][:, None] * w)
             h1[cols] = nh = h - eps * (m * w + ci[cols][:, None] * h)
-            residuals[first:last] = e
+            residuals[at] = e
             if trace:
-                w_after[first:last], h_after[first:last] = nw, nh
+                w_after[at], h_after[at] = nw, nh
 
-        for first in range(bounds[-1], n, SINGLE_ROWS):
-            at = slice(first, min(n, first + SINGLE_ROWS))
+        def one_by_one(at: slice) -> None:
             rows, u_at = np.unique(users[at], return_inverse=True)
             cols, i_at = np.unique(items[at], return_inverse=True)
             W, H, met = w1[rows].tolist(), h1[cols].tolist(), []
             eps = eps_all[at]
             keep_w, keep_h = 1.0 - eps * cu[users[at]], 1.0 - eps * ci[items[at]]
             single = (x.tolist() for x in (u_at, i_at, values[at], 2.0 * eps, keep_w, keep_h))
-            for t, (u, i, v, twice, kw, kh) in enumerate(zip(*single), first):
+            for t, (u, i, v, twice, kw, kh) in enumerate(zip(*single), at.start):
                 w = W[u]
                 h = H[i]
                 e = v - math.sumprod(w, h)
@@ -197,6 +202,18 @@ class Block:
                     w_after[t], h_after[t] = nw, nh
             w1[rows], h1[cols], residuals[at] = W, H, met
 
+        bounds = np.flatnonzero(np.diff(levels, prepend=-1, append=-1))
+        thin = np.diff(bounds) < WIDE_LEVEL
+        runs = np.flatnonzero(np.diff(thin.astype(np.int8), prepend=-1, append=-1)).tolist()
+        bounds = bounds.tolist()
+        for a, b in zip(runs, runs[1:]):
+            if thin[a] and (b - a) * WIDE_LEVEL > bounds[b] - bounds[a] + SINGLE_START:
+                for first in range(bounds[a], bounds[b], SINGLE_ROWS):
+                    one_by_one(slice(first, min(bounds[b], first + SINGLE_ROWS)))
+            else:
+                for first, last in zip(bounds[a:b], bounds[a + 1 : b + 1]):
+                    as_array(slice(first, last))
+
         met = residuals[values != 0.0]
         self.loss = float(np.cumsum(np.concatenate([[self.loss], met * met]))[-1])  # the same however the ratings are batched
         self.n_updates += n
@@ -242,31 +259,38 @@ def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     order = np.lexsort((tie, values, items, users))
     users, items, values = np.searchsorted(block.u_ids, users[order]), np.searchsorted(block.i_ids, items[order]), values[order]
     members, bounds = dependency_levels(users.tolist(), items.tolist(), len(block.u_ids), len(block.i_ids))
-    block.train(users[members], items[members], values[members], members, np.diff(bounds))
+    block.train(users[members], items[members], values[members], members, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)))
     return pa.concat_tables(block.state())
 
 
-def number_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def number_levels(batches: Iterator[pa.RecordBatch], busy: dict[int, list[int]] | None = None) -> Iterator[pa.RecordBatch]:
     """Add each rating's ``position`` in its block and its dependency ``level``.
 
     The ratings come by block and in rating order, so all of a user's ratings follow each other and
-    only the levels of the block's items are held.
+    only the levels of the block's items are held. ``busy`` holds the ascending items of a block that get
+    levels of their own.
     """
-    block = user = None
+    block = user = part = None
     level, position, reached = 0, 0, {}
     for batch in batches:
+        blocks, users, items = (batch.column(c).to_numpy() for c in ("block", "user", "item"))
+        parts = np.zeros(len(items), np.int64)
+        for b, own in (busy or {}).items():
+            at = blocks == b
+            parts[at] = np.searchsorted(own, items[at], "left") + np.searchsorted(own, items[at], "right")
         levels, positions = [], []
-        for b, u, i in zip(*(batch.column(c).to_pylist() for c in ("block", "user", "item"))):
+        for b, u, i, p in zip(*(x.tolist() for x in (blocks, users, items, parts))):
             if b != block:
                 block, user, position, reached = b, None, 0, {}
-            if u != user:
-                user, level = u, 0
+            if u != user or p != part:
+                user, part, level = u, p, 0
             earlier = reached.get(i, 0)
             reached[i] = level = (level if level > earlier else earlier) + 1
             levels.append(level)
             positions.append(position)
             position += 1
-        columns = [*batch.columns, pa.array(positions, pa.int64()), pa.array(levels, pa.int32())]
+        levels = np.array(levels, np.int64) + ITEM_STEP * parts
+        columns = [*batch.columns, pa.array(positions, pa.int64()), pa.array(levels)]
         yield pa.record_batch(columns, [*batch.schema.names, "position", "level"])
 
 
@@ -274,15 +298,12 @@ def pack_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ratings that come by block and level, many to a row; ``pack`` numbers the rows of a block in order."""
     packs = 0
     for batch in batches:
-        blocks, levels = (batch.column(c).to_numpy() for c in ("block", "level"))
-        numbers = [batch.column(c).to_numpy() for c in ("user", "item", "rating", "position", "event_id")]
+        blocks = batch.column("block").to_numpy()
+        numbers = [batch.column(c).to_numpy() for c in ("user", "item", "rating", "position", "event_id", "level")]
         cuts = np.union1d(np.arange(0, len(blocks), PACK_ROWS), np.flatnonzero(np.diff(blocks)) + 1).astype(np.int64).tolist()
         rows = []
         for first, last in zip(cuts, [*cuts[1:], len(blocks)]):
-            # A level that goes on in the next row is cut here, which its ratings allow.
-            widths = np.diff(np.flatnonzero(np.diff(levels[first:last], prepend=-1, append=-1)))
-            lists = [*(x[first:last] for x in numbers), widths]
-            packed = {name: x.astype(kind).tobytes() for (name, kind), x in zip(PACKED.items(), lists)}
+            packed = {name: x[first:last].astype(kind).tobytes() for (name, kind), x in zip(PACKED.items(), numbers)}
             rows.append({"block": int(blocks[first]), "pack": packs, "n": last - first, **packed})
             packs += 1
         types = [("block", pa.int32()), ("pack", pa.int64()), ("n", pa.int32()), *((name, pa.binary()) for name in PACKED)]
@@ -305,11 +326,12 @@ def block_kernel(cfg: SubEpoch):
                 continue
             if block is None:
                 block, factors = Block(cfg, pa.Table.from_batches(factors)), []
-            batch = batch.slice(batch.num_rows - known)
-            trace = block.train(*(flat(batch, c) for c in ("users", "items", "ratings", "positions", "widths")))
-            if trace is not None:
-                at = trace.schema.get_field_index("event_id")
-                yield from trace.set_column(at, "event_id", pa.array(flat(batch, "event_ids"), pa.int64())).to_batches()
+            for first in range(batch.num_rows - known, batch.num_rows, TRAINED_PACKS):
+                packs = batch.slice(first, TRAINED_PACKS)
+                trace = block.train(*(flat(packs, c) for c in ("users", "items", "ratings", "positions", "levels")))
+                if trace is not None:
+                    at = trace.schema.get_field_index("event_id")
+                    yield from trace.set_column(at, "event_id", pa.array(flat(packs, "event_ids"), pa.int64())).to_batches()
         block = block or Block(cfg, pa.Table.from_batches(factors))
         for table in block.state():
             yield from table.to_batches()

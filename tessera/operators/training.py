@@ -34,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.vectors import seeded_vector
 from tessera.operators.blocking import blocked_sides
-from tessera.operators.sgd import LEVELS_DDL, PACKED, PACKS_DDL, STATE_DDL, SubEpoch, block_kernel, number_levels, pack_ratings
+from tessera.operators.sgd import LEVELS_DDL, PACKED, PACKS_DDL, STATE_DDL, WIDE_LEVEL, SubEpoch, block_kernel, number_levels, pack_ratings
 from tessera.session import new_work_dir, read_note, ship_package, write_note
 
 RATINGS_COLUMNS = {"row_block": "int", "slot": "int", "pack": "bigint", "n": "int", **dict.fromkeys(PACKED, "binary")}
@@ -190,13 +190,14 @@ def _prepare(
     # An id's place among the ascending ids of its block.
     place = F.when(F.col("side") == "u", F.expr(f"idx div {B}")).otherwise(F.expr(f"idx - (blk * n_ids + {B - 1}) div {B}")).cast("int")
     u = numbered.where(F.col("side") == "u").select(F.col("id").alias("user_id"), F.col("blk").alias("row_block"), place.alias("user"))
-    i = numbered.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"), place.alias("item"))
-    blocked = ratings.join(u, "user_id").join(i, "item_id").select(
+    i = numbered.where(F.col("side") == "i").select(F.col("id").alias("item_id"), F.col("blk").alias("col_block"), place.alias("item"), "n")
+    blocked = ratings.join(u, "user_id").join(i.drop("n"), "item_id").select(
         (F.col("row_block") * F.lit(B) + F.col("col_block")).alias("block"), "user", "item", "rating", "event_id"
     )
     ship_package(spark)
     in_order = blocked.repartitionById(B * B, "block").sortWithinPartitions("block", "user", "item", "rating", "event_id")
-    by_level = in_order.mapInArrow(number_levels, LEVELS_DDL).sortWithinPartitions("block", "level", "position")
+    busy = busy_items(i, B)
+    by_level = in_order.mapInArrow(lambda batches: number_levels(batches, busy), LEVELS_DDL).sortWithinPartitions("block", "level", "position")
     row, col = F.expr(f"block div {B}").cast("int"), F.col("block") % F.lit(B)
     packs = by_level.mapInArrow(pack_ratings, PACKS_DDL).withColumn("row_block", row).withColumn(
         "stratum", F.pmod(col - F.col("row_block"), F.lit(B)).cast("int")
@@ -211,6 +212,16 @@ def _prepare(
     )
 
 
+def busy_items(items: DataFrame, num_blocks: int) -> dict[int, list[int]]:
+    """Per block, the ascending items whose many ratings would leave few ratings to a level of it.
+
+    A block holds about ``1/B²`` of the ratings and ``1/B`` of an item's, so there are fewer than ``WIDE_LEVEL * B`` such items.
+    """
+    total = items.agg(F.sum("n")).first()[0] or 0
+    found = items.where(F.col("n") * F.lit(WIDE_LEVEL * num_blocks) > F.lit(total)).select("col_block", "item").orderBy("item").collect()
+    return {row * num_blocks + col: [i for c, i in found if c == col] for row in range(num_blocks) for col in {c for c, _ in found}}
+
+
 _SLOTS: dict = {}
 
 
@@ -306,7 +317,7 @@ def run_sub_epoch(
     ship_package(spark)
     cfg = SubEpoch(epoch=epoch, stratum=stratum, num_blocks=B, step0=step0, beta=params.beta,
                    lam=params.lam, trace=trace)
-    columns = ["slot", "pack", "users", "items", "ratings", "positions", "widths", *(["event_ids"] if trace else [])]
+    columns = ["slot", "pack", "users", "items", "ratings", "positions", "levels", *(["event_ids"] if trace else [])]
     ratings = _stratum_ratings(spark, run_dir, stratum).select(*columns)
     factors = spark.read.schema(STATE_DDL).parquet(prev_state).where(F.col("kind") == "f")
     key = F.when(F.col("side") == "u", F.col("blk")).otherwise(F.pmod(F.col("blk") - F.lit(stratum), F.lit(B)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.dsgd_reference import mse, train as reference_train
 from tessera.operators.scoring import reconstruction_error
-from tessera.operators.sgd import SubEpoch, block_kernel, number_levels, pack_ratings
+from tessera.operators.sgd import Block, SubEpoch, block_kernel, number_levels, pack_ratings
 from tessera.operators.training import TrainingDiverged, TrainingParams, convergence, factor_state, fit, state_path
 from tessera.plans.inputs import clean_ratings
 
@@ -201,10 +201,50 @@ def test_a_task_never_holds_all_ratings_of_its_block():
             del batch
 
     out = pa.Table.from_batches(block_kernel(SubEpoch(1, 0, 1, 0, 0.6, 0.1))(arriving())).to_pylist()
-    assert len(packs) == 30 and most <= 2
+    assert len(packs) == 240 and most <= 2
     start = {(s, i): [0.5, 0.25] for s, i in ids}
     W, H, history = reference_train(rows, 2, 1, 1, 0.6, 0.1, initial=start)
     got = {(r["side"], r["id"]): r["features"] for r in out if r["kind"] == "f"}
     assert all(got[("u", u)] == pytest.approx(v, rel=1e-9) for u, v in W.items())
     assert all(got[("i", i)] == pytest.approx(v, rel=1e-9) for i, v in H.items())
     assert [(r["n_updates"], r["loss"]) for r in out if r["kind"] == "s"] == [(30000, pytest.approx(history[0][2], rel=1e-9))]
+
+
+def one_block(rows, busy=None):
+    """The stored rows of one block's ``(user, item, rating)`` and its factor rows."""
+    types = (pa.int32(), pa.int32(), pa.float64(), pa.int64())
+    columns = [pa.array([0] * len(rows), pa.int32()), *(pa.array(c, t) for c, t in zip([*zip(*rows), range(len(rows))], types))]
+    in_order = pa.table(columns, ["block", "user", "item", "rating", "event_id"]).to_batches(max_chunksize=1000)
+    levels = pa.Table.from_batches(number_levels(iter(in_order), busy)).sort_by([("level", "ascending"), ("position", "ascending")])
+    packs = pa.Table.from_batches(pack_ratings(iter(levels.combine_chunks().to_batches(max_chunksize=10_000))))
+    counts = [(s, i, sum(r[k] == i for r in rows)) for k, s in enumerate("ui") for i in sorted({r[k] for r in rows})]
+    factors = pa.table({"side": [c[0] for c in counts], "id": [c[1] for c in counts], "blk": pa.array([0] * len(counts), pa.int32()),
+                        "n": [c[2] for c in counts], "features": [[0.5, 0.25]] * len(counts), "pack": pa.nulls(len(counts), pa.int64())})
+    return levels, packs, factors
+
+
+def test_rows_handed_on_together_stay_small_and_are_trained_in_parts(monkeypatch):
+    rows = [(u, i, float((u + i) % 5 + 1)) for u in range(600) for i in range(500)]
+    _, packs, factors = one_block(rows)
+    largest = max(sum(len(x) for x in pack.values() if isinstance(x, bytes)) for pack in packs.to_pylist())
+    assert 10_000 * largest < 64 << 20  # Spark hands on up to 10,000 rows at once
+    sizes, train = [], Block.train
+    monkeypatch.setattr(Block, "train", lambda self, users, *rest: sizes.append(len(users)) or train(self, users, *rest))
+    arriving = [*factors.combine_chunks().to_batches(), *packs.combine_chunks().to_batches()]
+    list(block_kernel(SubEpoch(1, 0, 1, 0, 0.6, 0.1))(iter(arriving)))
+    assert len(arriving) == 2 and sum(sizes) == len(rows) and max(sizes) <= 1 << 18
+
+
+def test_a_busy_item_leaves_the_levels_of_other_items_wide():
+    # Every user rated item 1 four times and one of the items 0 and 2 to 40.
+    rows = sorted([(u, 1, float(k)) for u in range(400) for k in range(1, 5)] + [(u, (0, *range(2, 41))[u % 40], 3.0) for u in range(400)])
+    levels, packs, factors = one_block(rows, {0: [1]})
+    others = {r["level"] for r in levels.to_pylist() if r["item"] != 1}
+    assert len(others) == 20  # ten ratings each of item 0, before the busy item, and of the items after it
+    arriving = [*factors.combine_chunks().to_batches(), *packs.combine_chunks().to_batches()]
+    out = pa.Table.from_batches(block_kernel(SubEpoch(1, 0, 1, 0, 0.6, 0.1))(iter(arriving))).to_pylist()
+    start = {(s, i): [0.5, 0.25] for s, i in zip(factors["side"].to_pylist(), factors["id"].to_pylist())}
+    W, H, _ = reference_train([(*r, k) for k, r in enumerate(rows)], 2, 1, 1, 0.6, 0.1, initial=start)
+    got = {(r["side"], r["id"]): r["features"] for r in out if r["kind"] == "f"}
+    assert all(got[("u", u)] == pytest.approx(v, rel=1e-9) for u, v in W.items())
+    assert all(got[("i", i)] == pytest.approx(v, rel=1e-9) for i, v in H.items())
