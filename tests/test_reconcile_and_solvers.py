@@ -64,6 +64,16 @@ def test_reasons_with_ties_and_without_likes(spark):
     assert got == {(7, 1, 3, 1, 1.0), (7, 2, 4, None, None), (8, 1, 3, None, None), (9, 1, 99, None, None)}
 
 
+def test_pairs_of_liked_and_recommended_items_are_not_sorted(spark):
+    items = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(9)], "id bigint, features array<double>")
+    recommended = spark.createDataFrame([(7, 1, 3), (7, 2, 4), (8, 1, 5)], "user_id bigint, rank int, item_id bigint")
+    liked = spark.createDataFrame([(7, 2), (7, 8), (8, 0)], "user_id bigint, item_id bigint")
+    explained = most_similar_liked(recommended, liked, items)
+    assert {tuple(r)[:4] for r in explained.collect()} == {(7, 1, 3, 2), (7, 2, 4, 8), (8, 1, 5, 0)}
+    plan = explained._jdf.queryExecution().sparkPlan().toString()
+    assert "explode(_wanted" not in plan and "SortMergeJoin [user_id" in plan
+
+
 def test_error_by_month(spark):
     model = spark.createDataFrame([("u", 1, [1.0]), ("i", 1, [3.0]), ("i", 2, [5.0])], MODEL)
     rows = [(1, 1, 4.0, date(2026, 1, 1)), (1, 2, 5.0, date(2026, 1, 31)), (2, 1, 1.0, date(2026, 1, 9)), (1, 9, 1.0, date(2026, 2, 1))]
