@@ -125,3 +125,11 @@ def test_solvers_start_alike_and_least_squares_never_rises(spark, sf0001):
     assert {(r.solver, r["pass"]) for r in rows} == {(s, n) for s in ("sgd", "als") for n in (1, 2)}
     als = {r["pass"]: r for r in rows if r.solver == "als"}
     assert als[2].objective <= als[1].objective and all(r.mse_test > 0 for r in rows)
+
+
+def test_errors_of_many_models_take_one_row_for_a_rating(spark):
+    models = [spark.createDataFrame([("u", 1, [float(k), 1.0]), ("i", 2, [2.0, 1.0])], MODEL) for k in range(3)]
+    ratings = spark.createDataFrame([(1, 2, 4.0), (1, 9, 1.0)], RATINGS)
+    errors = errors_of_models(ratings, ratings, models, 0.5)
+    assert {(r.model, r.objective, r.mse_test) for r in errors.collect()} == {(0, 13.0, 5.0), (1, 5.5, 1.0), (2, 7.0, 1.0)}
+    assert "explode" not in errors._jdf.queryExecution().sparkPlan().toString()
