@@ -26,8 +26,9 @@ of its own, after those of all earlier items and before those of all later ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -95,18 +96,25 @@ def _vectors(flat: np.ndarray, rows: int, rank: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(flat.reshape(-1), type=pa.float64()))
 
 
-def _side(factors: pa.Table, mask: np.ndarray):
-    ids = factors.column("id").to_numpy()[mask]
-    blk = factors.column("blk").to_numpy()[mask]
-    n = factors.column("n").to_numpy()[mask]
-    feats = factors.column("features").combine_chunks().filter(pa.array(mask))
-    lengths = np.asarray(feats.value_lengths().to_numpy(zero_copy_only=False))
-    rank = int(lengths[0]) if len(lengths) else 0
-    if len(lengths) and not (lengths == rank).all():
+def _side(parts: list[pa.RecordBatch]):
+    """The factor rows of one side by ascending id. Empties ``parts`` on the way, so that few vectors are held twice."""
+    ranks = {int(x) for part in parts for x in pc.unique(part.column("features").value_lengths()).to_pylist()}
+    if len(ranks) > 1:
         raise ValueError("factor vectors of one side must have equal length")
-    values = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+    rank = max(ranks, default=0)
+    ids, blk, n = (np.concatenate([np.zeros(0, kind), *(part.column(c) for part in parts)]) for c, kind in (("id", np.int64), ("blk", np.int32), ("n", np.int64)))
     order = np.argsort(ids, kind="stable")
-    return ids[order], blk[order], n[order], values.reshape(-1, rank)[order] if rank else values.reshape(0, 0), rank
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    vectors, last = np.empty((len(ids), rank)), len(ids)
+    while parts:
+        features = parts.pop().column("features")
+        first = last - len(features)
+        vectors[place[first:last]] = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), rank)
+        last = first
+        del features
+    pa.default_memory_pool().release_unused()
+    return ids[order], blk[order], n[order], vectors, rank
 
 
 _RATING_TYPES = {"user_id": pa.int64(), "item_id": pa.int64(), "rating": pa.float64(), "event_id": pa.int64(),
@@ -164,11 +172,17 @@ def _update_four(W: list, H: list, ratings: Iterator[tuple]) -> list[float]:
 class Block:
     """The vectors of one block's users and items while its ratings are gone through."""
 
-    def __init__(self, cfg: SubEpoch, factors: pa.Table):
-        is_user = pc.equal(factors.column("side"), "u").to_numpy()
+    def __init__(self, cfg: SubEpoch, factors: Iterable[pa.RecordBatch]):
+        parts = {"u": [], "i": []}
+        for batch in factors:
+            for side, rows in parts.items():
+                # Filtering copies the rows, so that the batch with all its columns can go.
+                found = batch.select(list(_FACTOR_TYPES)).filter(pc.equal(batch.column("side"), side))
+                if found.num_rows:
+                    rows.append(found.drop_columns(["side"]))
         self.cfg = cfg
-        self.u_ids, self.u_blk, self.u_n, self.w0, self.rank_u = _side(factors, is_user)
-        self.i_ids, self.i_blk, self.i_n, self.h0, self.rank_i = _side(factors, ~is_user)
+        self.u_ids, self.u_blk, self.u_n, self.w0, self.rank_u = _side(parts["u"])
+        self.i_ids, self.i_blk, self.i_n, self.h0, self.rank_i = _side(parts["i"])
         self.w, self.h = self.w0.copy(), self.h0.copy()
         self.cu = 2.0 * cfg.lam / self.u_n.astype(np.float64)
         self.ci = 2.0 * cfg.lam / self.i_n.astype(np.float64)
@@ -254,7 +268,10 @@ class Block:
             ("u", self.u_ids, self.u_blk, self.u_n, self.w0, self.w, self.rank_u),
             ("i", self.i_ids, self.i_blk, self.i_n, self.h0, self.h, self.rank_i),
         ):
-            away = ((new - old) ** 2).sum(axis=1)
+            away = np.empty(len(ids))
+            for first in range(0, len(ids), STATE_ROWS):
+                at = slice(first, first + STATE_ROWS)
+                away[at] = ((new[at] - old[at]) ** 2).sum(axis=1)
             moved.append(float(away.sum()))
             for first in range(0, len(ids), STATE_ROWS):
                 at = slice(first, first + STATE_ROWS)
@@ -272,7 +289,7 @@ class Block:
 def run_block(cfg: SubEpoch, ratings: pa.Table, factors: pa.Table) -> pa.Table:
     """Sequential SGD over one block held in memory; returns factor rows and a statistics row."""
     ratings = _or_empty(ratings, _RATING_TYPES)
-    block = Block(cfg, _or_empty(factors, _FACTOR_TYPES))
+    block = Block(cfg, _or_empty(factors, _FACTOR_TYPES).to_batches())
     users, items, values, tie = (ratings.column(c).to_numpy() for c in ("user_id", "item_id", "rating", "event_id"))
     order = np.lexsort((tie, values, items, users))
     users, items, values = np.searchsorted(block.u_ids, users[order]), np.searchsorted(block.i_ids, items[order]), values[order]
@@ -335,23 +352,32 @@ def block_kernel(cfg: SubEpoch):
         return np.frombuffer(b"".join(batch.column(name).to_pylist()), PACKED[name])
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors, block = [], None
-        for batch in batches:
-            known = batch.num_rows - batch.column("pack").null_count
-            if known < batch.num_rows:
-                factors.append(batch.slice(0, batch.num_rows - known).select(list(_FACTOR_TYPES)))
-            if not known:
-                continue
-            if block is None:
-                block, factors = Block(cfg, pa.Table.from_batches(factors)), []
-            for first in range(batch.num_rows - known, batch.num_rows, TRAINED_PACKS):
+        ratings = []
+
+        def factors() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = batch.column("pack").null_count
+                if known:
+                    yield batch.slice(0, known)
+                if known < batch.num_rows:
+                    ratings.append(batch.slice(known))
+                    return
+
+        block = Block(cfg, factors())
+        while ratings:
+            batch = ratings.pop()
+            for first in range(0, batch.num_rows, TRAINED_PACKS):
                 packs = batch.slice(first, TRAINED_PACKS)
                 trace = block.train(*(flat(packs, c) for c in ("users", "items", "ratings", "positions", "levels")))
                 if trace is not None:
                     at = trace.schema.get_field_index("event_id")
                     yield from trace.set_column(at, "event_id", pa.array(flat(packs, "event_ids"), pa.int64())).to_batches()
-        block = block or Block(cfg, pa.Table.from_batches(factors))
+            batch = packs = None
+            ratings.extend(islice(batches, 1))
         for table in block.state():
             yield from table.to_batches()
+        # Spark keeps the process for later tasks.
+        del block, table
+        pa.default_memory_pool().release_unused()
 
     return kernel

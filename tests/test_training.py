@@ -248,3 +248,24 @@ def test_a_busy_item_leaves_the_levels_of_other_items_wide():
     got = {(r["side"], r["id"]): r["features"] for r in out if r["kind"] == "f"}
     assert all(got[("u", u)] == pytest.approx(v, rel=1e-9) for u, v in W.items())
     assert all(got[("i", i)] == pytest.approx(v, rel=1e-9) for i, v in H.items())
+
+
+def test_a_task_keeps_no_unused_columns_of_its_factor_rows(tmp_path):
+    _, packs, factors = one_block([(u, i, 3.0) for u in range(2000) for i in range(3)])
+    factors = factors.append_column("unused", pa.array([b"x" * 1000] * len(factors)))
+    arriving = pa.concat_tables([factors, packs.drop_columns(["block", "n"])], promote_options="default").combine_chunks().to_batches(max_chunksize=100)
+    with pa.OSFile(str(tmp_path / "rows"), "wb") as file, pa.ipc.new_stream(file, arriving[0].schema) as out:
+        for batch in arriving:
+            out.write_batch(batch)
+    del arriving, batch, factors, packs
+    start, held = pa.total_allocated_bytes(), []
+
+    def read():
+        with pa.OSFile(str(tmp_path / "rows")) as file:
+            for batch in pa.ipc.open_stream(file):
+                held.append(pa.total_allocated_bytes() - start)
+                yield batch
+                del batch
+
+    out = [batch.num_rows for batch in block_kernel(SubEpoch(1, 0, 1, 0, 0.6, 0.1))(read())]
+    assert sum(out) == 2004 and max(held) < 1_000_000  # the rows are 2 MB with the unused column
