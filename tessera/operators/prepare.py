@@ -140,8 +140,13 @@ def matrix_shape(ratings: DataFrame) -> DataFrame:
     )
 
 
-def sum_duplicates(ratings: DataFrame) -> DataFrame:
-    """One row per cell: the sum of its ratings and the number of rating rows, as a sparse-matrix build does."""
+def sum_duplicates(ratings: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """One row per cell: the sum of its ratings and the number of rating rows, as a sparse-matrix build does.
+
+    With ``num_partitions`` the cells are dealt out to so many tasks, else as Spark is set up.
+    """
+    if num_partitions:
+        ratings = ratings.repartition(num_partitions, "user_id", "item_id")
     return ratings.groupBy("user_id", "item_id").agg(
         F.sum("rating").alias("rating"), F.count("*").alias("n_lines")
     )

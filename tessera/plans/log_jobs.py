@@ -9,7 +9,7 @@ from tessera.functions.vectors import seeded_unit
 from tessera.operators import blocking, prepare
 from tessera.operators.scoring import rating_gradients as gradients_of
 from tessera.plans.inputs import clean_ratings
-from tessera.session import load_table, new_work_dir
+from tessera.session import load_table, new_work_dir, task_count
 from tessera.sources.rating_log import usable_ratings, write_clean_ratings
 
 NUM_BLOCKS = 4
@@ -56,7 +56,7 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sum_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.sum_duplicates(clean_ratings(spark, data_dir))
+    return prepare.sum_duplicates(clean_ratings(spark, data_dir), task_count(load_table(spark, data_dir, "rating_events")))
 
 
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:

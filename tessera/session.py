@@ -8,6 +8,7 @@ outlives any single executor.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -107,6 +108,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Rows that one task holds to find equal ones.
+TASK_ROWS = 500_000
+
+
+def task_count(table: DataFrame) -> int:
+    """In how many partitions the rows of a stored ``table`` have to be dealt, so that a task's memory doesn't grow with the table."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / TASK_ROWS))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)

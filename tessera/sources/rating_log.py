@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import task_count
+
 RATING_COLUMNS = ["event_id", "user_id", "item_id", "rating", "rated_at", "logged_at", "source"]
 
 
@@ -33,12 +35,13 @@ def usable_ratings(events: DataFrame) -> DataFrame:
     """R: one row per usable event_id, columns unchanged.
 
     Filtering before the deduplication is equivalent (copies are identical) and
-    shrinks the shuffle on ``event_id``.
+    shrinks the shuffle on ``event_id``. ``events`` is a stored table: its rows are
+    counted first, to deal them out in parts of bounded size.
     """
     usable = events.where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & finite("rating")
     )
-    return usable.dropDuplicates(["event_id"]).select(*RATING_COLUMNS)
+    return usable.repartition(task_count(events), "event_id").dropDuplicates(["event_id"]).select(*RATING_COLUMNS)
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from tessera import session
 from tessera.operators.blocking import blocked_sides
 from tessera.operators.prepare import position_within, rank_ids, rank_ids_within
+from tessera.plans.log_jobs import sum_duplicates
 
 
 def test_rank_ids_numbers_distinct_ids_in_order(spark):
@@ -60,3 +64,17 @@ def test_blocked_sides_match_python(spark):
             blk = idx % B if side == "u" else (idx * B) // len(ids)
             assert got[(side, i)] == (degree[i], idx, blk)
     assert len(got) == len({r[0] for r in rows}) + len({r[1] for r in rows})
+
+
+def test_a_task_adds_up_a_bounded_number_of_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    # Cells 0 to 1999 are rated twice, and each event is delivered twice.
+    events = spark.range(4000).select(
+        F.col("id").alias("event_id"), (F.col("id") % 2000).alias("user_id"), F.lit(1).cast("bigint").alias("item_id"), F.lit(1.5).alias("rating"),
+        F.lit("2026-01-01 00:00:00").cast("timestamp").alias("rated_at"), F.lit("2026-01-01 00:00:00").cast("timestamp").alias("logged_at"), F.lit("web").alias("source"),
+    )
+    events.unionByName(events).write.parquet(f"{tmp_path}/rating_events.parquet")
+    rows = sum_duplicates(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["user_id"], r["item_id"], r["rating"], r["n_lines"]) for r in rows) == [(u, 1, 3.0, 2) for u in range(2000)]
+    tasks = [r["task"] for r in rows]
+    assert max(map(tasks.count, set(tasks))) <= 100
