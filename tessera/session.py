@@ -112,9 +112,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 TASK_ROWS = 500_000
 
 
-def task_count(table: DataFrame) -> int:
-    """In how many partitions the rows of a stored ``table`` have to be dealt, so that a task's memory doesn't grow with the table."""
-    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / TASK_ROWS))
+def task_count(table: DataFrame) -> int | None:
+    """In how many partitions the rows of a stored ``table`` have to be dealt, so that a task's memory doesn't grow with the table.
+
+    None for a table that is small enough for the number that Spark chooses.
+    """
+    spark = table.sparkSession
+    tasks = math.ceil(table.count() / TASK_ROWS)
+    return tasks if tasks > min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))) else None
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

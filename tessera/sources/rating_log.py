@@ -36,12 +36,15 @@ def usable_ratings(events: DataFrame) -> DataFrame:
 
     Filtering before the deduplication is equivalent (copies are identical) and
     shrinks the shuffle on ``event_id``. ``events`` is a stored table: its rows are
-    counted first, to deal them out in parts of bounded size.
+    counted first, to deal out those of a large one in parts of bounded size.
     """
     usable = events.where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & finite("rating")
     )
-    return usable.repartition(task_count(events), "event_id").dropDuplicates(["event_id"]).select(*RATING_COLUMNS)
+    tasks = task_count(events)
+    if tasks:
+        usable = usable.repartition(tasks, "event_id")
+    return usable.dropDuplicates(["event_id"]).select(*RATING_COLUMNS)
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:
